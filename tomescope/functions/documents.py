@@ -15,19 +15,21 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 def strict_json(text: Column, schema: str) -> Column:
     """Parse text that is exactly one JSON value of the schema's kind; anything else gives null.
 
-    At the top level `from_json` ignores trailing text, takes an object for an array, and answers
-    a broken object just as it answers `{}`. One level down it does none of that, so the text is
-    parsed inside an envelope whose last member proves that the parser reached the end.
+    Members of an unexpected type become null. At the top level `from_json` ignores trailing text,
+    takes an object for an array, and answers a broken object just as it answers `{}`. One level down
+    it does none of that, so the text is parsed inside an envelope whose last member proves that the
+    parser reached the end.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}')),
-        f"content array<{schema}>, complete boolean",
-        _STANDARD_JSON,
-    )
-    return bind(
-        envelope,
-        lambda parsed: F.when(parsed["complete"] & (F.size(parsed["content"]) == 1), parsed["content"][0]),
-    )
+    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    # The parser recovers from some syntax errors as it does from wrong types. Skimming tells them apart.
+    well_formed = F.from_json(envelope, "complete boolean", _STANDARD_JSON)["complete"]
+
+    def content(parsed: Column) -> Column:
+        is_one_value = parsed["complete"] & (F.size(parsed["content"]) == 1)
+        return F.when(is_one_value & (parsed["flawed"].isNull() | well_formed), parsed["content"][0])
+
+    fields = f"content array<{schema}>, complete boolean, flawed string"
+    return bind(F.from_json(envelope, fields, _STANDARD_JSON | {"columnNameOfCorruptRecord": "flawed"}), content)
 
 
 def nested_json(text: Column) -> Column:

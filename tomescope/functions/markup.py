@@ -16,8 +16,11 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _COMMENT = r"!--.*?(?:-->|\z)"
 _SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z)"
 _START_TAG = rf"[a-z]{_ATTRIBUTES}>?"
-_END_TAG_OR_DECLARATION = r"[/!?][^>]*+>?"
-_MARKUP = rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{_START_TAG}|{_END_TAG_OR_DECLARATION})"
+_END_TAG = r"/[^>]*+>?"
+_DECLARATION = r"[!?][^>]*+>?"
+_MARKUP = rf"<(?:{_END_TAG}|{_SCRIPT_OR_STYLE}|{_START_TAG}|{_COMMENT}|{_DECLARATION})"
+_NEXT_TEXT = rf"(?is)(?:{_MARKUP}\s*+)*+((?:[^<]++|<(?![a-z/!?]))*+)"
+_TEXT_GROUP = 2
 
 # What may follow an ampersand: '#39;', '#x27;' or 'amp;'. Browsers forgive a missing semicolon.
 _ENTITY = r"^(?:#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z0-9]+);?"
@@ -78,5 +81,6 @@ def strip_html(html: Column) -> Column:
     Tags, comments, declarations, scripts and styles are removed. Each piece of text between them is
     decoded and stripped, and the non-empty pieces are joined by one space.
     """
-    pieces = F.transform(F.split(html, _MARKUP), lambda piece: strip_whitespace(decode_entities(piece)))
-    return F.when(html != "", F.array_join(F.array_remove(pieces, ""), " "))
+    pieces = F.regexp_extract_all(html, F.lit(_NEXT_TEXT), _TEXT_GROUP)
+    texts = F.transform(pieces, lambda piece: strip_whitespace(decode_entities(piece)))
+    return F.when(html != "", F.array_join(F.array_remove(texts, ""), " "))

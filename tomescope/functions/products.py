@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tomescope.functions.expressions import first_case
-from tomescope.functions.text import contains_any, matches
-from tomescope.functions.volumes import VOLUME_WORD
+from tomescope.functions.patterns import Pattern, contains_any, one_of
+from tomescope.functions.volumes import VOLUME_WORDS
 
 # Title texts that mark comics and merchandise. The leading spaces of two of them are intended.
 MERCHANDISE_PHRASES = (
@@ -27,10 +27,10 @@ LOT_PHRASES = ("lot", "set", "bundle")
 SINGLE_UNIT_PHRASES = ("single", "unit")
 
 # Side stories are numbered between the main volumes, as in 'Vol. 4.5'.
-DECIMAL = r"\d\.\d"
-SIDE_STORY_TITLE = r"vol. \d+\.\d+"
-SIDE_STORY_TITLE_RANGE = r"(?:vol\.?,?|vols\.?,?|volume|volumes)\s*\d+\s*-\s*\d+"
-SIDE_STORY_DESCRIPTION_RANGE = rf"{VOLUME_WORD}\s*\d+\s*-\s*\d+"
+DECIMAL = Pattern(r"\d\.\d")
+SIDE_STORY_TITLE = Pattern(r"vol. \d+\.\d+", needs=".")
+SIDE_STORY_TITLE_RANGE = Pattern(r"(?:vol\.?,?|vols\.?,?|volume|volumes)\s*\d+\s*-\s*\d+", needs="-")
+SIDE_STORY_DESCRIPTION_RANGE = Pattern(rf"{one_of(VOLUME_WORDS)}\s*\d+\s*-\s*\d+", needs="-")
 
 
 def is_novel(title: Column) -> Column:
@@ -50,11 +50,11 @@ def is_special_edition(title: Column) -> Column:
 
 def set_includes_side_story(is_boxset: Column, description: Column) -> Column:
     """Whether a listing of several volumes has any decimal number in its description."""
-    return matches(description, DECIMAL) & (is_boxset | matches(description, SIDE_STORY_DESCRIPTION_RANGE))
+    return (is_boxset | SIDE_STORY_DESCRIPTION_RANGE.found_in(description)) & DECIMAL.found_in(description)
 
 
 def is_standalone_side_story(title: Column) -> Column:
-    return matches(title, SIDE_STORY_TITLE) & ~matches(title, SIDE_STORY_TITLE_RANGE)
+    return SIDE_STORY_TITLE.found_in(title) & ~SIDE_STORY_TITLE_RANGE.found_in(title)
 
 
 def suggests_lot(unit_of_sale: Column) -> Column:

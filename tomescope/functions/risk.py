@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tomescope.functions.text import contains_any, matches
+from tomescope.functions.patterns import Pattern, contains_any, one_of
 
 HIGH_RISK = "High Risk"
 LOW_RISK = "Low Risk"
@@ -29,9 +29,12 @@ SUSPECT_DESCRIPTION_PHRASES = (
 )
 
 # Denials such as 'not a cheap reprint': a negation at most four words before a risk word.
-TITLE_DENIAL = r"(not|no|never)\s+(\w+\s+){0,4}(reprint|unofficial|bootleg)"
-DESCRIPTION_DENIAL = (
-    r"(not|no|never|isn't|isnt|without)\s+(\w+\s+){0,4}(reprint|unofficial|fan.?translated|bootleg)"
+TITLE_NEGATIONS = ("not", "no", "never")
+DESCRIPTION_NEGATIONS = ("not", "no", "never", "isn't", "isnt", "without")
+_WITHIN_FOUR_WORDS = r"\s+(\w+\s+){0,4}"
+TITLE_DENIAL = Pattern(one_of(TITLE_NEGATIONS) + _WITHIN_FOUR_WORDS + "(reprint|unofficial|bootleg)")
+DESCRIPTION_DENIAL = Pattern(
+    one_of(DESCRIPTION_NEGATIONS) + _WITHIN_FOUR_WORDS + "(reprint|unofficial|fan.?translated|bootleg)"
 )
 
 
@@ -45,7 +48,7 @@ def text_risk_score(title: Column, description: Column, condition: Column) -> Co
         | contains_any(title, SUSPECT_TITLE_PHRASES)
         | contains_any(description, SUSPECT_DESCRIPTION_PHRASES)
     )
-    denied = matches(title, TITLE_DENIAL) | matches(description, DESCRIPTION_DENIAL)
+    denied = TITLE_DENIAL.found_in(title) | DESCRIPTION_DENIAL.found_in(description)
     return F.when(description.isNotNull() & suspect & ~denied, SUSPECT_WORDING_SCORE).otherwise(0)
 
 

@@ -1,14 +1,7 @@
-"""Matching and normalising sellers' free text.
-
-Patterns ignore ASCII case and match anywhere, even inside words. Their character classes are ASCII,
-and a dot matches line breaks too.
-"""
+"""Normalising and measuring sellers' free text."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,27 +12,6 @@ _WHITESPACE_CODES = (
 )
 WHITESPACE = "".join(map(chr, _WHITESPACE_CODES))
 
-_FLAGS = "(?is)"
-
-
-def matches(text: Column, pattern: str) -> Column:
-    """Whether the pattern occurs in the text. Null text matches nothing."""
-    return F.coalesce(text.rlike(_FLAGS + pattern), F.lit(False))
-
-
-def contains_any(text: Column, phrases: Sequence[str]) -> Column:
-    """Whether one of the literal phrases occurs in the text. Null text contains nothing."""
-    return matches(text, "|".join(map(re.escape, phrases)))
-
-
-def captured_number(text: Column, pattern: str, group: int = 1) -> Column:
-    """The number that a group captures in the leftmost match; null without a match.
-
-    The group is read from the short match, so that several groups share one search of a long text.
-    """
-    flagged = _FLAGS + pattern
-    return F.regexp_extract(F.regexp_substr(text, F.lit(flagged)), flagged, group).try_cast("double")
-
 
 def capitalize_words(text: Column) -> Column:
     """Lower-case the text and capitalise each run of letters and digits: 'PRE-OWNED' gives 'Pre-Owned'.
@@ -62,7 +34,7 @@ def strip_whitespace(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null, empty or only Unicode white space."""
-    return ~matches(text, r"\P{IsWhite_Space}")
+    return text.isNull() | ~text.rlike(r"\P{IsWhite_Space}")
 
 
 def word_count(text: Column) -> Column:

@@ -4,72 +4,71 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 
-from tomescope.functions.text import captured_number, contains_any, matches
+from tomescope.functions.patterns import Pattern, contains_any, one_of
 
-# How sellers write volumes. Titles may also count in parts.
-VOLUME_WORD = r"(?:vol\.?|vols\.?|volume|volumes)"
-VOLUME_OR_PART = r"(?:vol\.?|vols\.?|volume|volumes|part|parts)"
-NUMBER = r"(\d+(?:\.\d+)?)"
-# In '6-1ST' the second number names a printing, not a volume.
-NOT_ORDINAL = r"(?!\s*(?:st|nd|rd|th))"
+# The words that sellers put before a volume number. Titles may also count in parts.
+VOLUME_WORDS = ("vol", "vol.", "vols", "vols.", "volume", "volumes")
+PART_WORDS = ("part", "parts")
 WHOLE_SET_PHRASES = ("complete set", "full set")
 
+_VOLUME = one_of(VOLUME_WORDS)
+_VOLUME_OR_PART = one_of(VOLUME_WORDS + PART_WORDS)
+_NUMBER = r"(\d+(?:\.\d+)?)"
+# In '6-1ST' the second number names a printing, not a volume.
+_NOT_ORDINAL = r"(?!\s*(?:st|nd|rd|th))"
+
 
-def _single(word: str) -> str:
-    return rf"{word}\s*{NUMBER}"
+def _single(word: str) -> Pattern:
+    return Pattern(rf"{word}\s*{_NUMBER}")
 
 
-def _range(word: str) -> str:
-    return rf"{word}\s*(\d+)\s*-\s*+{word}?\s*(\d+)"
+def _range(word: str) -> Pattern:
+    return Pattern(rf"{word}\s*(\d+)\s*-\s*+{word}?\s*(\d+)", needs="-")
 
 
-ISSUE_RANGE = rf"^\s*(?:vol\.?\s*)?{NUMBER}\s*(?:-|to)\s*{NUMBER}{NOT_ORDINAL}"
-ISSUE_SINGLE = rf"^\s*{NUMBER}\s*\z"
+ISSUE_RANGE = Pattern(rf"^\s*(?:vol\.?\s*)?{_NUMBER}\s*(?:-|to)\s*{_NUMBER}{_NOT_ORDINAL}")
+ISSUE_SINGLE = Pattern(rf"^\s*{_NUMBER}\s*\z")
 BOOK_TITLE_VOLUME = _single(r"vol\.?")
-TITLE_VOLUME = _single(VOLUME_OR_PART)
-TITLE_RANGE = _range(VOLUME_OR_PART)
+TITLE_VOLUME = _single(_VOLUME_OR_PART)
+TITLE_RANGE = _range(_VOLUME_OR_PART)
 # Two digits at most, so that a stock number like '#5550123' is no volume.
-TITLE_HASH_VOLUME = rf"#\s*(\d{{1,2}})(?:\.\d+)?(?!\w){NOT_ORDINAL}"
-VOLUME = _single(VOLUME_WORD)
-VOLUME_RANGE = _range(VOLUME_WORD)
+TITLE_HASH_VOLUME = Pattern(rf"#\s*(\d{{1,2}})(?:\.\d+)?(?!\w){_NOT_ORDINAL}", needs="#")
+VOLUME = _single(_VOLUME)
+VOLUME_RANGE = _range(_VOLUME)
 # Two numbers prove a list. Matching all of a long one would overflow the regex engine's stack.
-VOLUME_LIST = rf"{VOLUME_WORD}\s*\d+\s*,\s*\d"
-
-
-def lists_volumes(title: Column) -> Column:
-    """Whether the title names volumes one by one, as in 'Vol. 1, 2, 5'."""
-    return matches(title, VOLUME_LIST)
+VOLUME_LIST = Pattern(rf"{_VOLUME}\s*\d+\s*,\s*\d", needs=",")
+DIGIT = Pattern(r"\d")
 
 
 def is_boxset(title: Column) -> Column:
-    """Whether the title offers several volumes: a range, a list or a whole set."""
-    return matches(title, VOLUME_RANGE) | contains_any(title, WHOLE_SET_PHRASES) | lists_volumes(title)
+    """Whether the title offers several volumes: a range, a list like 'Vol. 1, 2, 5', or a whole set."""
+    return VOLUME_RANGE.found_in(title) | VOLUME_LIST.found_in(title) | contains_any(title, WHOLE_SET_PHRASES)
 
 
 def aspect_volumes(issue_number: Column, book_title: Column) -> dict[str, Column]:
     """Tiers 1 and 2: volumes stated in the structured aspects, the most trusted source."""
     return {
-        "tier1_issue_range_start": captured_number(issue_number, ISSUE_RANGE, 1),
-        "tier1_issue_range_end": captured_number(issue_number, ISSUE_RANGE, 2),
-        "tier1b_issue_single_volume": captured_number(issue_number, ISSUE_SINGLE),
-        "tier2_book_title_volume": captured_number(book_title, BOOK_TITLE_VOLUME),
+        "tier1_issue_range_start": ISSUE_RANGE.number(issue_number, 1),
+        "tier1_issue_range_end": ISSUE_RANGE.number(issue_number, 2),
+        "tier1b_issue_single_volume": ISSUE_SINGLE.number(issue_number),
+        "tier2_book_title_volume": BOOK_TITLE_VOLUME.number(book_title),
     }
 
 
 def title_volumes(title: Column) -> dict[str, Column]:
     """Tier 3: volumes stated in the title."""
     return {
-        "tier3_title_volume": captured_number(title, TITLE_VOLUME),
-        "tier3_title_hash_volume": captured_number(title, TITLE_HASH_VOLUME),
-        "tier3_title_range_start": captured_number(title, TITLE_RANGE, 1),
-        "tier3_title_range_end": captured_number(title, TITLE_RANGE, 2),
+        "tier3_title_volume": TITLE_VOLUME.number(title),
+        "tier3_title_hash_volume": TITLE_HASH_VOLUME.number(title),
+        "tier3_title_range_start": TITLE_RANGE.number(title, 1),
+        "tier3_title_range_end": TITLE_RANGE.number(title, 2),
     }
 
 
 def description_volumes(description: Column) -> dict[str, Column]:
     """Tier 4: volumes stated anywhere in the description."""
     return {
-        "tier4_desc_volume": captured_number(description, VOLUME),
-        "tier4_desc_range_start": captured_number(description, VOLUME_RANGE, 1),
-        "tier4_desc_range_end": captured_number(description, VOLUME_RANGE, 2),
+        "tier4_desc_volume": VOLUME.number(description),
+        "tier4_desc_range_start": VOLUME_RANGE.number(description, 1),
+        "tier4_desc_range_end": VOLUME_RANGE.number(description, 2),
     }

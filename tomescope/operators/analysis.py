@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tomescope.functions import products, risk, volumes
 from tomescope.functions.expressions import first_case
-from tomescope.functions.text import matches
 
 # Where a listing's first and last volume come from, most trusted first. A range in the title outranks
 # a single number in the aspects, because sellers of sets often leave just one volume there.
@@ -34,7 +33,7 @@ CONFIDENCE_LEVELS = ("low", "medium", "high")
 def _usable(source: str) -> Column:
     """A tier's value. The description speaks only for listings whose title holds no digit."""
     if source.startswith("tier4"):
-        return F.when(~matches(F.col("title"), r"\d"), F.col(source))
+        return F.when(~volumes.DIGIT.found_in(F.col("title")), F.col(source))
     return F.col(source)
 
 
@@ -72,11 +71,10 @@ def with_edition_flags(staged: DataFrame) -> DataFrame:
 
 def with_resolved_volume(tiered: DataFrame) -> DataFrame:
     """Settle on one volume or range, say how far to trust it, and flag a contradicting description."""
-    start = F.coalesce(*map(_usable, START_SOURCES))
     confidence = (
-        F.when(volumes.lists_volumes(F.col("title")), "low")
+        F.when(volumes.VOLUME_LIST.found_in(F.col("title")), "low")
         .when(F.coalesce(*ASPECT_SOURCES).isNotNull(), "high")
-        .when(start.isNotNull(), "medium")
+        .when(F.col("volume_number").isNotNull(), "medium")
         .otherwise("low")
     )
     disagreement = (
@@ -84,14 +82,15 @@ def with_resolved_volume(tiered: DataFrame) -> DataFrame:
         | (F.col("tier3_title_range_start") != F.col("tier4_desc_range_start"))
         | (F.col("tier3_title_range_end") != F.col("tier4_desc_range_end"))
     )
-    return tiered.withColumns(
+    resolved = tiered.withColumns(
         {
-            "volume_number": start,
+            "volume_number": F.coalesce(*map(_usable, START_SOURCES)),
             "volume_number_end": F.coalesce(*map(_usable, END_SOURCES)),
-            "volume_confidence": confidence,
-            "title_desc_mismatch": F.coalesce(disagreement, F.lit(False)),
         }
     )
+    return resolved.withColumns(
+        {"volume_confidence": confidence, "title_desc_mismatch": F.coalesce(disagreement, F.lit(False))}
+    )
 
 
 def _is_counted_set() -> Column:

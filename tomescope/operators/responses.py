@@ -97,6 +97,11 @@ def latest_fetches(items: DataFrame) -> DataFrame:
     return first_per_key(items, ["item_id"], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
+def latest_items(responses: DataFrame) -> DataFrame:
+    """Each listing's most recent usable response, with its description as plain text."""
+    return with_plain_description(latest_fetches(flatten(responses)).select(*ITEM_COLUMNS))
+
+
 def latest_documents(responses: DataFrame) -> DataFrame:
     """Each listing's most recent usable response, with its whole `payload` and a file-safe name."""
     latest = latest_fetches(flatten(responses))

@@ -65,7 +65,9 @@ def queued_fetches(hits: DataFrame, responses: DataFrame) -> DataFrame:
 
 def run_report(runs: DataFrame, hits: DataFrame, responses: DataFrame) -> DataFrame:
     """Account for every listing that a run found as loaded, failed or never fetched."""
-    found = _distinct_hits(hits).select("run_id", "item_id", F.lit(1).alias("hit"))
+    # Hits without an id count for nothing, but their run still gets its row.
+    entries = hits.select("search_id", "hit_rank", "run_id", "item_id").distinct()
+    found = entries.select("run_id", "item_id", F.col("item_id").alias("hit"))
     answered = classify(responses).select("run_id", "item_id", F.col("reason").isNull().alias("usable"))
     listings = (
         found.unionByName(answered, allowMissingColumns=True)
@@ -79,6 +81,6 @@ def run_report(runs: DataFrame, hits: DataFrame, responses: DataFrame) -> DataFr
         F.count_if(queued & usable).alias("loaded"),
         F.count_if(queued & ~usable).alias("failed"),
         F.count_if(queued & usable.isNull()).alias("not_fetched"),
-        F.count_if(~queued).alias("not_queued"),
+        F.count_if(~queued & usable.isNotNull()).alias("not_queued"),
     )
     return runs.join(counts, "run_id", "full").fillna(0, counts.columns[1:])

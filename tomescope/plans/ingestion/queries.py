@@ -8,18 +8,12 @@ from pyspark.sql import functions as F
 from tomescope.jobs import ingestion
 from tomescope.operators import responses, search, sketches
 from tomescope.operators.merge import LISTING_COLUMNS
+from tomescope.plans.starting_points import warehouse_with_listings
 from tomescope.sources import snapshots
-from tomescope.sources.tables import INGEST_RUNS, ITEM_RESPONSES, RAW_LISTINGS, SEARCH_HITS, SEARCH_KEYWORDS
+from tomescope.sources.tables import INGEST_RUNS, ITEM_RESPONSES, SEARCH_HITS, SEARCH_KEYWORDS
 from tomescope.sources.warehouse import Warehouse
 
 
-def warehouse_with_listings(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse whose listings table starts from `raw_listings`."""
-    warehouse = Warehouse.temporary(spark)
-    ingestion.import_listings(RAW_LISTINGS.read(spark, data_dir), warehouse)
-    return warehouse
-
-
 def search_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of a keyword's three search terms found, to spot terms that waste requests."""
     return search.term_yield(SEARCH_KEYWORDS.read(spark, data_dir), SEARCH_HITS.read(spark, data_dir))

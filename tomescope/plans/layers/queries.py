@@ -6,32 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.jobs import ingestion, layers
-from tomescope.operators import analysis, mart, quality, staging
-from tomescope.plans.ingestion.queries import warehouse_with_listings
+from tomescope.operators import mart, quality, staging
+from tomescope.plans.starting_points import (
+    analysed_listings,
+    current_listings,
+    fact_rows,
+    warehouse_with_listings,
+    warehouse_with_mart,
+)
 from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS
-from tomescope.sources.warehouse import Warehouse
-
-
-def analysed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analysis layer as a plan, which computes only the columns that a query goes on to use."""
-    return analysis.analyse(staging.stage(latest_listing(spark, data_dir)))
-
-
-def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table as a plan, which computes only the columns that a query goes on to use."""
-    return mart.facts(latest_listing(spark, data_dir))
-
-
-def warehouse_with_mart(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A temporary warehouse with a freshly built fact table."""
-    warehouse = Warehouse.temporary(spark)
-    layers.build_mart(RAW_LISTINGS.read(spark, data_dir), warehouse)
-    return warehouse
 
 
 def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored version of every listing, unchanged."""
-    return staging.latest_versions(RAW_LISTINGS.read(spark, data_dir))
+    return current_listings(spark, data_dir)
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tomescope.jobs import experiments as experiment_jobs
 from tomescope.jobs import pricing, refresh
 from tomescope.models import encoding, experiments, inspection, intervals, price
 from tomescope.operators import baselines, features, metrics
-from tomescope.plans.layers.queries import fact_rows, warehouse_with_mart
+from tomescope.plans.starting_points import fact_rows, warehouse_with_mart
 from tomescope.sources.scratch import materialize
 from tomescope.sources.tables import ITEM_RESPONSES
 from tomescope.sources.warehouse import Warehouse

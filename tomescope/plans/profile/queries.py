@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.jobs import reports
 from tomescope.operators import features, market, profiling, sketches
-from tomescope.plans.layers.queries import fact_rows, warehouse_with_mart
+from tomescope.plans.starting_points import fact_rows, warehouse_with_mart
 from tomescope.sources.tables import SEARCH_HITS, SEARCH_KEYWORDS
 
 
@@ -71,7 +71,7 @@ def price_by_feature_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings and median price per pair of risk scores, to judge the high-risk threshold."""
+    """Listings and median price per pair of risk scores, to check the high-risk threshold."""
     return market.risk_score_distribution(fact_rows(spark, data_dir))
 
 

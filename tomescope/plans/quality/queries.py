@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.jobs import layers
 from tomescope.operators import features, quality, responses, staging
-from tomescope.plans.layers.queries import analysed_listings, fact_rows, latest_listing
+from tomescope.plans.starting_points import analysed_listings, current_listings, fact_rows
 from tomescope.sources.scratch import materialize
 from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS, SEARCH_HITS
 
@@ -29,7 +29,7 @@ def dq_key_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
         "searched": SEARCH_HITS.read(spark, data_dir),
         "fetched": responses.flatten(ITEM_RESPONSES.read(spark, data_dir)),
         "stored": RAW_LISTINGS.read(spark, data_dir),
-        "staged": staging.stage(latest_listing(spark, data_dir)),
+        "staged": staging.stage(current_listings(spark, data_dir)),
         "mart": fact_rows(spark, data_dir),
     }
     return quality.key_alignment(sets, [("searched", "fetched"), ("fetched", "stored"), ("staged", "mart")])

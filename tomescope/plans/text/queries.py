@@ -10,7 +10,7 @@ from tomescope.jobs import text_risk
 from tomescope.models.tfidf import Vectorizer
 from tomescope.operators import corpus, metrics, vocabulary
 from tomescope.operators.features import held_out_rows
-from tomescope.plans.layers.queries import fact_rows
+from tomescope.plans.starting_points import fact_rows
 from tomescope.sources.tables import RAW_LISTINGS, STOP_WORDS
 from tomescope.sources.warehouse import Warehouse
 

@@ -39,6 +39,9 @@ class Warehouse:
         """An empty warehouse in the shared scratch folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
+    def keyed_tables(self) -> list[KeyedTable]:
+        return [output for output in vars(self).values() if isinstance(output, KeyedTable)]
+
     def report(self, name: str, file_format: str = "parquet") -> Table:
         return Table(self.spark, f"{self.root}/reports/{name}", file_format)
 
