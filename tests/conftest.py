@@ -11,11 +11,13 @@ from tomescope.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, to show that no result depends on the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Tiny jobs end before the optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

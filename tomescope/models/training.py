@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Below the first size a task costs more to schedule than to run; above the second it may not fit in memory.
 MIN_ROWS_PER_TASK = 8_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """As many tasks as there are cores, as far as the bounds on a task's size allow."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def spread_evenly(rows: DataFrame, count: int, key: Sequence[str | Column]) -> DataFrame:
     """Partition `count` rows with distinct keys into tasks of a useful size.
 
     Place and order follow from the key alone, so seeded fits do not depend on the input's order.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // MIN_ROWS_PER_TASK), math.ceil(count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key)
+    return rows.repartition(task_count(rows.sparkSession, count), *key).sortWithinPartitions(*key)

@@ -45,7 +45,7 @@ def term_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's unit-length TF-IDF vectors, one row per known term."""
     analysed, fitted = _terms_and_vocabulary(spark, data_dir)
-    return Vectorizer(fitted).weights(analysed)
+    return Vectorizer.of(fitted).weights(analysed)
 
 
 def oov_terms(spark: SparkSession, data_dir: str) -> DataFrame:

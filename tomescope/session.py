@@ -12,6 +12,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression costs several JVM calls per operator.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat the same few hundred generated classes, more than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
