@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressor,
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.models.encoding import Encoding
-from tomescope.models.training import spread_evenly
+from tomescope.models.training import fit_stages, spread_evenly
 from tomescope.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED
 from tomescope.sources.scratch import checkpoint, materialize
 
@@ -162,8 +162,7 @@ class TrainingSet:
         return cls(encoding, encoder, checkpoint(rows))
 
     def fit(self, regressor: Regressor) -> PipelineModel:
-        fitted = Pipeline(stages=regressor.stages()).fit(self.rows)
-        return PipelineModel([*self.encoder.stages, *fitted.stages])
+        return PipelineModel([*self.encoder.stages, *fit_stages(regressor.stages(), self.rows).stages])
 
 
 def fit(training_set: TrainingSet | None, regressor: Regressor) -> PipelineModel | None:

@@ -1,10 +1,11 @@
-"""Laying out rows for estimators that pass over them many times."""
+"""What all fits share: laying out rows for many passes, and keeping fitted models light."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 
 # Below the first size a task costs more to schedule than to run; above the second it may not fit in memory.
@@ -24,3 +25,16 @@ def spread_evenly(rows: DataFrame, count: int, key: Sequence[str | Column]) -> D
     Place and order follow from the key alone, so seeded fits do not depend on the input's order.
     """
     return rows.repartition(task_count(rows.sparkSession, count), *key).sortWithinPartitions(*key)
+
+
+def fit_stages(stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel:
+    """Fit a pipeline and drop its training summaries.
+
+    A summary holds the session, which would travel with every scoring task. In Spark 4.1 that fails as
+    soon as the session has used an `Observation`.
+    """
+    model = Pipeline(stages=list(stages)).fit(rows)
+    for stage in model.stages:
+        if getattr(stage, "hasSummary", False):
+            stage._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    return model
