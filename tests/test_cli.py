@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, defined_rows, records
 from tomescope.cli import main
+from tomescope.jobs import pricing
 from tomescope.operators import mart
 
 
@@ -23,6 +24,9 @@ def test_the_commands_chain_through_one_warehouse(spark, odd_dir, warehouse, cap
     main(["train", "--trees", "2", *stored])
     main(["evaluate", *stored])
     assert "boosted_trees" in capsys.readouterr().out
+    item_id = pricing.read_predictions(warehouse).first().item_id
+    main(["diagnose", item_id, *stored])
+    assert item_id in capsys.readouterr().out
     main(["appraise", *both])
     assert warehouse.appraisals.read().where("predicted > 0").count() > 0
 

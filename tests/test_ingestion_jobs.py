@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows, records
+from tests.samples import frame, listing
 from tomescope.jobs import ingestion
 from tomescope.jobs.ingestion import LoadedRun
 from tomescope.operators.merge import LISTING_COLUMNS
@@ -26,6 +27,13 @@ def assert_fully_loaded(warehouse, data_dir: str) -> None:
     assert_same_rows(records(stored), defined_rows("ingest_listings", data_dir))
 
 
+def test_imported_listings_take_the_declared_types(spark, warehouse):
+    raw = frame(spark, RAW_LISTINGS, [listing("a")])
+    exported = raw.withColumns({"price": raw.price.cast("decimal(12, 2)"), "row_id": raw.item_id})
+    ingestion.import_listings(exported, warehouse)
+    assert warehouse.listings.read().select(*LISTING_COLUMNS).dtypes == raw.dtypes
+
+
 def test_each_run_is_counted_backed_up_and_loaded_once(spark, landed, warehouse):
     assert ingestion.load_runs(*landed, warehouse) == [LoadedRun(1, 9, 29), LoadedRun(2, 17, 3), LoadedRun(9, 0, 1)]
     backups = read_snapshots(spark, warehouse.backup_folder)

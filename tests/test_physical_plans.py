@@ -76,7 +76,20 @@ def test_generated_code_is_small_enough_to_be_compiled(spark, small_dir, name):
 
 
 def test_unused_rules_are_pruned(spark, small_dir):
-    assert not re.search("from_json|umes|platinum", plan_of("text_risk", spark, small_dir))
+    assert not re.search("unbranded|platinum", plan_of("volume_pricing", spark, small_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "texts"),
+    [
+        ("title_features", {"title"}),
+        ("review_queue", {"title", "description"}),
+        ("text_risk", {"title", "description", "condition"}),
+    ],
+)
+def test_unused_texts_are_not_read(spark, small_dir, name, texts):
+    (schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(name, spark, small_dir, "formatted"))
+    assert set(re.findall(r"(\w+):", schema)) == {"item_id", "price", "created_at", *texts}
 
 
 def test_payloads_are_dropped_before_the_shuffle(spark, small_dir):

@@ -71,7 +71,7 @@ def test_changes_apply_in_order_through_folding_and_compaction(spark, table):
     assert content(table.read(entries(spark, a=0, b=0, d=0).select("key"))) == {"b": 2, "d": 7}
     table.compact()
     assert content(table.read()) == expected
-    assert len(table.current().folders) == 1 and table.built_from("first")
+    assert len(table.current().folders) == 1 and table.source() == "first"
 
 
 def test_changes_since_a_version(spark, table):
@@ -80,6 +80,14 @@ def test_changes_since_a_version(spark, table):
     assert content(table.changed_since(version)) == {}
     table.upsert(entries(spark, c=4))
     assert content(table.changed_since(version)) == {"c": 4}
+    for value in (5, 6):
+        table.upsert(entries(spark, d=value))
+    assert {"c": 4, "d": 6}.items() <= content(table.changed_since(version)).items()
+
+    version = table.current().version
+    table.compact()
+    table.upsert(entries(spark, e=7))
+    assert content(table.changed_since(version)) == {"e": 7}
     table.replace(entries(spark, z=0))
     assert table.changed_since(version) is None
 
@@ -127,6 +135,7 @@ def test_the_archive_keeps_every_key_and_ignores_other_files(spark, tmp_path):
     stored = archive.read_archive(spark, str(folder))
     assert [json.loads(row.payload) for row in stored.orderBy("fetch_id").collect()] == list(map(json.loads, payloads))
     assert {row.item_id for row in stored.where("safe_name = 'a_b'").collect()} == {"a|b", "a/b"}
+    assert [row.item_id for row in archive.find_documents(spark, str(folder), ["a/b", "z"]).collect()] == ["a/b"]
 
 
 def test_a_folder_of_single_documents_reads_as_responses(spark, tmp_path):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tomescope.jobs import experiments, ingestion, layers, pricing, refresh, reports, text_risk
 from tomescope.models.price import BoostedTrees
 from tomescope.models.tuning import FULL_GRID, Grid
-from tomescope.operators import responses
 from tomescope.plans.catalog import all_queries
 from tomescope.session import build_session
 from tomescope.sources import archive
@@ -54,6 +53,7 @@ OPTIONS = {
     "--run-id": {"type": int, "required": True, "help": "the run that these files belong to"},
     "--interval": {"help": "keep running with this trigger, such as '1 minute'; by default drain and stop"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
+    "item_ids": {"nargs": "+", "metavar": "item_id"},
     "job": {"choices": ["listings", "new-ids", "alerts", "health"]},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the 'queries' command"},
 }
@@ -126,6 +126,13 @@ def _audit(run: Run) -> DataFrame:
     return reports.audit_aspects(run.read(ITEM_RESPONSES), run.warehouse)
 
 
+@command("document", "item_ids", "--warehouse")
+def _document(run: Run) -> None:
+    """Print the archived documents of particular listings."""
+    for row in archive.find_documents(run.spark, run.warehouse.archive.path(), run.args.item_ids).collect():
+        print(row["payload"])
+
+
 @command("features", "--warehouse")
 def _features(run: Run) -> None:
     """Check and store the price model's train and test sets."""
@@ -144,6 +151,12 @@ def _evaluate(run: Run) -> DataFrame:
     return pricing.evaluate_model(run.warehouse, run.args.largest_errors)
 
 
+@command("diagnose", "item_ids", "--warehouse")
+def _diagnose(run: Run) -> DataFrame:
+    """Show the price model's prediction and error for particular test listings."""
+    return pricing.diagnose(run.warehouse, run.args.item_ids)
+
+
 @command("appraise", "--data", "--warehouse")
 def _appraise(run: Run) -> None:
     """Flag and price the fetched listings with the saved model."""
@@ -156,6 +169,12 @@ def _compare(run: Run) -> DataFrame:
     return experiments.compare_models(run.warehouse)
 
 
+@command("per-volume", "--warehouse")
+def _per_volume(run: Run) -> None:
+    """Test whether modelling the price per volume beats modelling the whole price."""
+    experiments.try_per_volume_target(run.warehouse)
+
+
 @command("tune", "--warehouse", "--trees", "--full-grid")
 def _tune(run: Run) -> DataFrame:
     """Cross-validate settings of the boosted model, then refit and test the best."""
@@ -175,8 +194,8 @@ def _train_text(run: Run) -> None:
 @command("classify", "--data", "--warehouse", "--network")
 def _classify(run: Run) -> DataFrame:
     """Score the fetched listings' wording with a saved text risk classifier."""
-    fetched = responses.latest_items(run.read(ITEM_RESPONSES))
-    return text_risk.classify_texts(fetched, run.read(STOP_WORDS), run.warehouse, run.args.network)
+    fetched, stop_words = run.read(ITEM_RESPONSES), run.read(STOP_WORDS)
+    return text_risk.review_fetched_texts(fetched, stop_words, run.warehouse, run.args.network)
 
 
 @command("stream", "job", "--data", "--warehouse", "--interval")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tomescope.operators import merge, responses, search
 from tomescope.sources.scratch import materialize
 from tomescope.sources.snapshots import write_snapshots
+from tomescope.sources.tables import RAW_LISTINGS
 from tomescope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,7 +35,7 @@ class UpsertCounts:
 def import_listings(raw: DataFrame, warehouse: Warehouse) -> None:
     """Start the listings table from an existing raw table, unless it has been started already."""
     if not warehouse.listings.exists():
-        warehouse.listings.replace(merge.initial_rows(raw))
+        warehouse.listings.replace(merge.initial_rows(RAW_LISTINGS.conform(raw)))
 
 
 def upsert_fetches(item_responses: DataFrame, warehouse: Warehouse) -> UpsertCounts:

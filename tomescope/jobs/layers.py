@@ -72,8 +72,8 @@ def refresh_mart(warehouse: Warehouse) -> DataFrame:
     merchandise is deleted. If the two tables share no known state, everything is rebuilt.
     """
     version = warehouse.listings.current().version
-    built_from = warehouse.mart.current().notes.get("source") if warehouse.mart.exists() else None
-    changed = warehouse.listings.changed_since(built_from)
+    built_from = warehouse.mart.source()
+    changed = warehouse.listings.changed_since(built_from) if built_from else None
     if changed is None:
         facts = mart.facts(warehouse.listings.read())
         return warehouse.mart.replace(facts, _audit_mart, source=version).select("item_id")

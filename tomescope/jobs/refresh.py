@@ -31,7 +31,7 @@ def full_refresh(
     report = warehouse.report(pricing.METRICS_REPORT, "json")
 
     def stage(name: str, output: Output, source: str, build: Callable[[], object]) -> str:
-        if resume and output.built_from(source):
+        if resume and output.source() == source:
             log.info("%s: up to date", name)
         else:
             try:

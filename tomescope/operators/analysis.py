@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.functions import products, risk, volumes
-from tomescope.functions.expressions import first_case
+from tomescope.functions.expressions import any_of, first_case
 
 # Where a listing's first and last volume come from, most trusted first. A range in the title outranks
 # a single number in the aspects, because sellers of sets often leave just one volume there.
@@ -27,6 +27,13 @@ START_SOURCES = (
 END_SOURCES = ("tier1_issue_range_end", "tier3_title_range_end", "tier4_desc_range_end")
 ASPECT_SOURCES = ("tier1_issue_range_start", "tier1b_issue_single_volume", "tier2_book_title_volume")
 
+# Each reading of the title, and the reading of the description that should agree with it.
+COMPARED_READINGS = {
+    "tier3_title_volume": "tier4_desc_volume",
+    "tier3_title_range_start": "tier4_desc_range_start",
+    "tier3_title_range_end": "tier4_desc_range_end",
+}
+
 CONFIDENCE_LEVELS = ("low", "medium", "high")
 
 
@@ -42,16 +49,23 @@ def deciding_source() -> Column:
     return first_case((_usable(source).isNotNull(), source) for source in START_SOURCES)
 
 
-def with_volume_tiers(staged: DataFrame, hash_volumes: bool = True) -> DataFrame:
-    """Add what each source says about the volumes. Without `hash_volumes`, '#6' names no volume."""
-    tiers = {
-        **volumes.aspect_volumes(F.col("aspect_issue_number"), F.col("aspect_book_title")),
-        **volumes.title_volumes(F.col("title")),
-        **volumes.description_volumes(F.col("description")),
-    }
+def texts_disagree() -> Column:
+    """Whether title and description both name a volume, or both a range, and differ."""
+    differences = any_of(F.col(title) != F.col(description) for title, description in COMPARED_READINGS.items())
+    return F.coalesce(differences, F.lit(False))
+
+
+def with_aspect_volumes(staged: DataFrame) -> DataFrame:
+    """Add what the aspects say about the volumes."""
+    return staged.withColumns(volumes.aspect_volumes(F.col("aspect_issue_number"), F.col("aspect_book_title")))
+
+
+def with_text_volumes(cleaned: DataFrame, hash_volumes: bool = True) -> DataFrame:
+    """Add what title and description say about the volumes. Without `hash_volumes`, '#6' names no volume."""
+    tiers = volumes.title_volumes(F.col("title")) | volumes.description_volumes(F.col("description"))
     if not hash_volumes:
         tiers["tier3_title_hash_volume"] = F.lit(None).cast("double")
-    return staged.withColumns(tiers)
+    return cleaned.withColumns(tiers)
 
 
 def with_edition_flags(staged: DataFrame) -> DataFrame:
@@ -77,20 +91,13 @@ def with_resolved_volume(tiered: DataFrame) -> DataFrame:
         .when(F.col("volume_number").isNotNull(), "medium")
         .otherwise("low")
     )
-    disagreement = (
-        (F.col("tier3_title_volume") != F.col("tier4_desc_volume"))
-        | (F.col("tier3_title_range_start") != F.col("tier4_desc_range_start"))
-        | (F.col("tier3_title_range_end") != F.col("tier4_desc_range_end"))
-    )
     resolved = tiered.withColumns(
         {
             "volume_number": F.coalesce(*map(_usable, START_SOURCES)),
             "volume_number_end": F.coalesce(*map(_usable, END_SOURCES)),
         }
     )
-    return resolved.withColumns(
-        {"volume_confidence": confidence, "title_desc_mismatch": F.coalesce(disagreement, F.lit(False))}
-    )
+    return resolved.withColumns({"volume_confidence": confidence, "title_desc_mismatch": texts_disagree()})
 
 
 def _is_counted_set() -> Column:
@@ -131,5 +138,5 @@ def with_risk(priced: DataFrame) -> DataFrame:
 
 def analyse(staged: DataFrame, hash_volumes: bool = True) -> DataFrame:
     """Add every column of the analysis layer; no row is added or dropped."""
-    flagged = with_edition_flags(with_volume_tiers(staged, hash_volumes))
+    flagged = with_edition_flags(with_text_volumes(with_aspect_volumes(staged), hash_volumes))
     return with_risk(with_volume_pricing(with_resolved_volume(flagged)))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.operators.analysis import analyse
-from tomescope.operators.staging import stage
+from tomescope.operators.analysis import analyse, with_text_risk
+from tomescope.operators.staging import current_novels, stage
 
 MART_COLUMNS = (
     "item_id",
@@ -38,6 +38,11 @@ def facts(listings: DataFrame) -> DataFrame:
     return analyse(stage(listings)).select(*MART_COLUMNS)
 
 
+def text_risk_facts(raw: DataFrame) -> DataFrame:
+    """The fact table's listings with only their texts, price and `text_risk_score`; reads no aspects."""
+    return with_text_risk(current_novels(raw, ["description", "condition", "price"]))
+
+
 def legacy_facts(listings: DataFrame) -> DataFrame:
     """The fact rows in the older 20-column layout, for consumers that have not migrated yet.
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tomescope.functions.expressions import first_case
 from tomescope.functions.risk import HIGH_RISK, LOW_RISK
-from tomescope.operators import features
-from tomescope.operators.analysis import CONFIDENCE_LEVELS, START_SOURCES, deciding_source
+from tomescope.operators import analysis, features
 from tomescope.operators.relational import filter_computed, melt, union_all
 
 _FAILURES_SHOWN = 20
@@ -33,7 +32,7 @@ class AcceptedValues:
 ANALYSIS_TESTS = (AcceptedValues("risk_category", (HIGH_RISK, LOW_RISK)),)
 MART_TESTS = (
     *ANALYSIS_TESTS,
-    AcceptedValues("volume_confidence", CONFIDENCE_LEVELS),
+    AcceptedValues("volume_confidence", analysis.CONFIDENCE_LEVELS),
     AcceptedValues("condition", tuple(features.CONDITION_RANKS), severity="warn"),
 )
 
@@ -136,8 +135,8 @@ def funnel(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
 def volume_source_coverage(analysed: DataFrame) -> DataFrame:
     """How often each tier finds a volume, and how often its finding is the one that counts."""
-    found = {source: F.col(source).isNotNull() for source in START_SOURCES}
-    found["none"] = F.coalesce(*START_SOURCES).isNull()
+    found = {source: F.col(source).isNotNull() for source in analysis.START_SOURCES}
+    found["none"] = F.coalesce(*analysis.START_SOURCES).isNull()
     sources = [
         F.struct(
             F.lit(source).alias("source"),
@@ -147,22 +146,14 @@ def volume_source_coverage(analysed: DataFrame) -> DataFrame:
         )
         for source, has_value in found.items()
     ]
-    decided = analysed.withColumn("decided_by", F.coalesce(deciding_source(), F.lit("none")))
+    decided = analysed.withColumn("decided_by", F.coalesce(analysis.deciding_source(), F.lit("none")))
     return decided.agg(F.array(*sources).alias("sources")).select(F.inline("sources"))
 
 
-def review_queue(analysed: DataFrame) -> DataFrame:
+def review_queue(tiered: DataFrame) -> DataFrame:
     """The listings whose title and description name different volumes, with both readings."""
-    return filter_computed(analysed, F.col("title_desc_mismatch")).select(
-        "item_id",
-        "title",
-        "tier3_title_volume",
-        "tier3_title_range_start",
-        "tier3_title_range_end",
-        "tier4_desc_volume",
-        "tier4_desc_range_start",
-        "tier4_desc_range_end",
-    )
+    readings = [*analysis.COMPARED_READINGS.keys(), *analysis.COMPARED_READINGS.values()]
+    return filter_computed(tiered, analysis.texts_disagree()).select("item_id", "title", *readings)
 
 
 def _named(columns: Mapping[str, Column]) -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,29 +32,33 @@ STAGED_COLUMNS = (
 _TIE_BREAKERS = ("title", "description", "condition", "currency", "seller_location", "localized_aspects")
 
 
-def latest_versions(raw: DataFrame) -> DataFrame:
-    """The newest stored version of every listing that has an id.
+def latest_versions(raw: DataFrame, columns: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """The id, the content `columns` and the time of each listing's newest stored version.
 
     A version without a time counts as newest. Ties fall to the highest price and then to the other
-    columns, so the choice never depends on row order.
+    columns, so the choice never depends on row order. They are broken only as far as `columns` can
+    tell the difference, which keeps unwanted long texts out of the scan and the shuffle.
     """
-    order = [F.desc_nulls_first("created_at"), F.desc_nulls_last("price"), *map(F.asc, _TIE_BREAKERS)]
-    return first_per_key(raw.where(F.col("item_id").isNotNull()), ["item_id"], order)
+    depth = max((place for place, name in enumerate(_TIE_BREAKERS, start=1) if name in columns), default=0)
+    order = [F.desc_nulls_first("created_at"), F.desc_nulls_last("price"), *map(F.asc, _TIE_BREAKERS[:depth])]
+    newest = first_per_key(raw.where(F.col("item_id").isNotNull()), ["item_id"], order)
+    return newest.select("item_id", *columns, "created_at")
 
 
 def clean(listings: DataFrame) -> DataFrame:
-    """Null unusable prices, trim spaces, normalise codes and conditions, and name the time `fetched_at`."""
-    price = F.col("price")
-    cleaned = listings.withColumns(
-        {
-            "title": F.trim("title"),
-            "price": F.when((price > 0) & (price < float("inf")), price),
-            "currency": F.upper(F.trim("currency")),
-            "condition": capitalize_words(F.trim("condition")),
-            "seller_location": F.upper(F.trim("seller_location")),
-            "description": F.trim("description"),
-        }
-    )
+    """Normalise the content columns that are present, and name the time `fetched_at`.
+
+    Unusable prices become null, texts lose their outer spaces, and codes and conditions get one case.
+    """
+    rules = {
+        "title": F.trim,
+        "price": lambda price: F.when((price > 0) & (price < float("inf")), price),
+        "currency": lambda code: F.upper(F.trim(code)),
+        "condition": lambda condition: capitalize_words(F.trim(condition)),
+        "seller_location": lambda code: F.upper(F.trim(code)),
+        "description": F.trim,
+    }
+    cleaned = listings.withColumns({name: rules[name](F.col(name)) for name in listings.columns if name in rules})
     return cleaned.withColumnRenamed("created_at", "fetched_at")
 
 
@@ -61,6 +67,11 @@ def novels_only(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(products.is_novel(F.col("title")))
 
 
+def current_novels(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The staged listings with just their cleaned title and these other content `columns`."""
+    return novels_only(clean(latest_versions(raw, ["title", *columns])))
+
+
 def excluded_products(cleaned: DataFrame) -> DataFrame:
     """The listings that `novels_only` drops, each with the reason."""
     title = F.col("title")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.jobs import ingestion, layers
-from tomescope.operators import mart, quality, staging
+from tomescope.operators import analysis, mart, quality, staging
 from tomescope.plans.starting_points import (
     analysed_listings,
     current_listings,
@@ -17,6 +17,14 @@ from tomescope.plans.starting_points import (
 from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS
 
 
+def _clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.clean(staging.latest_versions(RAW_LISTINGS.read(spark, data_dir), ["title"]))
+
+
+def _text_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.with_text_volumes(staging.current_novels(RAW_LISTINGS.read(spark, data_dir), ["description"]))
+
+
 def latest_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored version of every listing, unchanged."""
     return current_listings(spark, data_dir)
@@ -29,7 +37,7 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def excluded_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that staging drops as comics, merchandise or untitled, and why."""
-    return staging.excluded_products(clean_listings(spark, data_dir))
+    return staging.excluded_products(_clean_titles(spark, data_dir))
 
 
 def aspect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +48,7 @@ def aspect_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's length and word count, and whether it offers a box set."""
-    listings = staging.with_title_features(clean_listings(spark, data_dir))
+    listings = staging.with_title_features(_clean_titles(spark, data_dir))
     return listings.select("item_id", "title_length", "title_word_count", "is_boxset")
 
 
@@ -51,13 +59,13 @@ def staged_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_from_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volumes and ranges that the structured aspects state."""
-    listings = analysed_listings(spark, data_dir)
+    listings = analysis.with_aspect_volumes(staging.stage(latest_listing(spark, data_dir)))
     return listings.select("item_id", listings.colRegex("`tier[12].*`"))
 
 
 def volume_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volumes and ranges that titles and descriptions state."""
-    listings = analysed_listings(spark, data_dir)
+    listings = _text_volumes(spark, data_dir)
     return listings.select("item_id", listings.colRegex("`tier[34].*`"))
 
 
@@ -79,7 +87,7 @@ def volume_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose title and description disagree about the volumes."""
-    return quality.review_queue(analysed_listings(spark, data_dir))
+    return quality.review_queue(_text_volumes(spark, data_dir))
 
 
 def volume_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +97,7 @@ def volume_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's risk score for suspect wording."""
-    return fact_rows(spark, data_dir).select("item_id", "text_risk_score")
+    return mart.text_risk_facts(RAW_LISTINGS.read(spark, data_dir)).select("item_id", "text_risk_score")
 
 
 def price_risk(spark: SparkSession, data_dir: str) -> DataFrame:

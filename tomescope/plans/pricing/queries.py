@@ -22,6 +22,11 @@ def _stored_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(features.train_rows(_feature_sets(spark, data_dir)).drop("item_id", "title"))
 
 
+def _comparable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    needed = [*metrics.DETAIL_COLUMNS, *baselines.COMPARABLE_BY, "volume_tier", "price", "split"]
+    return baselines.comparable_predictions(materialize(_feature_sets(spark, data_dir, "volume_tier").select(needed)))
+
+
 def _warehouse_with_feature_sets(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = warehouse_with_mart(spark, data_dir)
     pricing.prepare_feature_sets(warehouse)
@@ -61,9 +66,7 @@ def fold_target_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test listing priced by comparable train listings, with its errors."""
-    needed = [*metrics.DETAIL_COLUMNS, *baselines.COMPARABLE_BY, "price", "split"]
-    feature_sets = materialize(_feature_sets(spark, data_dir).select(needed))
-    return metrics.diagnostics(baselines.comparable_predictions(feature_sets))
+    return metrics.diagnostics(_comparable_predictions(spark, data_dir))
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +74,11 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(prediction_diagnostics(spark, data_dir))
 
 
+def price_error_by_set_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of pricing by comparables for single volumes and each size of set, to see where pricing breaks down."""
+    return metrics.regression_metrics(_comparable_predictions(spark, data_dir), ["volume_tier"])
+
+
 def top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten test listings that comparable listings price worst."""
     return metrics.largest_errors(prediction_diagnostics(spark, data_dir))

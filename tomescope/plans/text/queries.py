@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tomescope.functions.risk import CHEAP_PRICE, risk_label
 from tomescope.jobs import text_risk
 from tomescope.models.tfidf import Vectorizer
-from tomescope.operators import corpus, metrics, vocabulary
+from tomescope.operators import corpus, mart, metrics, staging, vocabulary
 from tomescope.operators.features import held_out_rows
-from tomescope.plans.starting_points import fact_rows
-from tomescope.sources.tables import RAW_LISTINGS, STOP_WORDS
+from tomescope.sources.literals import literal_table
+from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS, STOP_WORDS
 from tomescope.sources.warehouse import Warehouse
 
 
@@ -26,6 +26,11 @@ def _vectors(spark: SparkSession, data_dir: str) -> tuple[text_risk.TrainingVect
     return text_risk.prepare_vectors(texts, STOP_WORDS.read(spark, data_dir), warehouse), warehouse
 
 
+def text_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listings lack a title, a description, or both and so cannot be classified by their text."""
+    return corpus.text_gaps(staging.current_novels(RAW_LISTINGS.read(spark, data_dir), ["description"]))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled listing texts, split 70/15/15 with the same share of risky ones in every split."""
     return text_risk.split_corpus(RAW_LISTINGS.read(spark, data_dir))
@@ -68,7 +73,7 @@ def term_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well cheapness alone predicts suspect wording: the bar for the text classifiers."""
     cheapness = CHEAP_PRICE / (CHEAP_PRICE + F.col("price"))
-    priced = fact_rows(spark, data_dir).where(F.col("price").isNotNull())
+    priced = mart.text_risk_facts(RAW_LISTINGS.read(spark, data_dir)).where(F.col("price").isNotNull())
     scored = priced.select(risk_label(F.col("text_risk_score")).alias("label"), cheapness.alias("probability"))
     return metrics.binary_metrics(scored)
 
@@ -78,6 +83,16 @@ def text_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_risk.train_classifier(*_vectors(spark, data_dir))
 
 
+def text_risk_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched listings on which the wording rules and the saved classifier differ, to improve the rules."""
+    vectors, warehouse = _vectors(spark, data_dir)
+    if vectors is None:
+        return literal_table(spark, [], "item_id string, title string, label int, probability double, predicted int")
+    text_risk.publish_classifier(vectors, warehouse)
+    fetched, stop_words = ITEM_RESPONSES.read(spark, data_dir), STOP_WORDS.read(spark, data_dir)
+    return text_risk.review_fetched_texts(fetched, stop_words, warehouse).where(F.col("label") != F.col("predicted"))
+
+
 def classifier_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-branch text network's losses and metrics, epoch by epoch until it stops early."""
     return text_risk.train_network(*_vectors(spark, data_dir))

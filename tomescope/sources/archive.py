@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.functions.documents import nested_json, strict_json
+from tomescope.functions.text import safe_name
+from tomescope.operators.relational import filter_computed
 from tomescope.operators.responses import DOCUMENT_COLUMNS, DOCUMENT_SCHEMA, document_columns
 from tomescope.sources.snapshots import JSON_OPTIONS
 
@@ -22,7 +26,7 @@ def write_archive(documents: DataFrame, folder: str) -> None:
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Scan an archive's JSON files, ignoring any others. A filter on `safe_name` reaches the scan."""
+    """Scan an archive's JSON files, ignoring any others."""
     records = spark.read.schema(ARCHIVE_SCHEMA).options(pathGlobFilter="*.json", **JSON_OPTIONS).json(folder)
     parsed = records.withColumnRenamed("document", "payload").withColumn(
         "document", strict_json(F.col("payload"), DOCUMENT_SCHEMA)
@@ -30,6 +34,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.withColumns(document_columns(F.col("document"))).select(*DOCUMENT_COLUMNS)
 
 
+def find_documents(spark: SparkSession, folder: str, item_ids: Sequence[str]) -> DataFrame:
+    """The archived documents of these listings. The scan skips other records by their `safe_name`."""
+    named = F.col("safe_name").isin([safe_name(F.lit(item_id)) for item_id in item_ids])
+    return filter_computed(read_archive(spark, folder).where(named), F.col("item_id").isin(list(item_ids)))
+
+
 def read_document_files(spark: SparkSession, folder: str, run_id: int) -> DataFrame:
     """Read a folder with one JSON file per listing as the successful responses of a run.
 

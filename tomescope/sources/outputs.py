@@ -48,7 +48,7 @@ class Commit:
     @property
     def version(self) -> str:
         """Names this state, and no state of any other output."""
-        return self.folders[-1]
+        return f"{self.folders[0]}@{self.number}"
 
 
 class Output:
@@ -81,9 +81,9 @@ class Output:
         yield self.locate(folder)
         self._commit(Commit(self._last_number() + 1, [folder], notes=notes))
 
-    def built_from(self, version: str) -> bool:
-        """Whether the current content was published with the note `source=version`."""
-        return self.exists() and self.current().notes.get("source") == version
+    def source(self) -> str | None:
+        """The version of the input that the current content was built from, if it was noted."""
+        return self.current().notes.get("source") if self.exists() else None
 
     def require_built_from(self, source: Output) -> None:
         if self.current().notes.get("source") != source.current().version:
@@ -177,14 +177,22 @@ class KeyedTable(Table):
             rows = untouched.unionByName(self._newest(changes).where(~F.col(DELETED)).drop(DELETED))
         return rows.select(schema.names)
 
-    def changed_since(self, version: str | None) -> DataFrame | None:
-        """The current rows of the keys written after that version; None if that is no longer known."""
+    def changed_since(self, version: str) -> DataFrame | None:
+        """The current rows of all keys written after that version, and possibly some written before it.
+
+        None if the table has been replaced since.
+        """
         commit = self.current()
-        if version not in commit.folders:
+        full_content, _, number = version.partition("@")
+        if full_content == commit.folders[0]:
+            later_commits = commit.number - int(number)
+        elif version == commit.notes.get("compacts"):
+            later_commits = len(commit.folders) - 1
+        else:
             return None
-        if version == commit.version:
+        if later_commits == 0:
             return self.read().limit(0)
-        changes = self._changes(commit).where(F.col("_change_set") >= commit.folders.index(version))
+        changes = self._changes(commit).where(F.col("_age") < later_commits)
         return self._newest(changes).where(~F.col(DELETED)).drop(DELETED)
 
     def upsert(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> DataFrame:
@@ -215,7 +223,7 @@ class KeyedTable(Table):
         """Fold the change sets into the full content, so that reads are plain scans again."""
         commit = self.current()
         if len(commit.folders) > 1:
-            self.replace(self.read(), **commit.notes)
+            self.replace(self.read(), **commit.notes | {"compacts": commit.version})
 
     @staticmethod
     def _as_changes(rows: DataFrame) -> DataFrame:
@@ -224,10 +232,10 @@ class KeyedTable(Table):
     def _changes(self, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema).add(DELETED, "boolean")
         change_sets = [
-            self._scan(folder, schema).withColumn("_change_set", F.lit(index))
-            for index, folder in enumerate(commit.folders[1:])
+            self._scan(folder, schema).withColumn("_age", F.lit(age))
+            for age, folder in enumerate(reversed(commit.folders[1:]))
         ]
         return reduce(DataFrame.unionByName, change_sets)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        return first_per_key(changes, [self.key], [F.desc("_change_set")]).drop("_change_set")
+        return first_per_key(changes, [self.key], [F.asc("_age")]).drop("_age")

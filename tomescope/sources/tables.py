@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,10 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Cast rows from another source, such as a database, to the declared schema."""
+        return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)])
+
     def fingerprint(self, spark: SparkSession, data_dir: str) -> str:
         """A text that changes whenever one of the table's files does. Reads only the file listing."""
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path(data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -11,6 +13,7 @@ from tomescope.sources.warehouse import Warehouse
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 def start(writer: DataStreamWriter, name: str, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
@@ -22,13 +25,14 @@ def start(writer: DataStreamWriter, name: str, warehouse: Warehouse, interval: s
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.stream_checkpoint(name))
     settings = warehouse.spark.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+    with _STARTING:
+        if settings.get(_STATE_STORE_SETTING, None):
+            return writer.start()
+        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            settings.unset(_STATE_STORE_SETTING)
 
 
 def create_if_missing(table: KeyedTable, stream: DataFrame) -> None:
