@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,11 +28,26 @@ ALERT_TYPES = {
 }
 
 
+def _once_per_fetch(rows: DataFrame) -> DataFrame:
+    """Drop repeats of a fetch, however late they come.
+
+    On a stream, `dropDuplicates` shuffles before it drops anything, so a flood of copies would all reach
+    one task. Thinning each Arrow batch first leaves at most one copy per batch to shuffle.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["fetch_id"].to_numpy(), return_index=True)
+            yield batch.take(first_places)
+
+    return responses.distinct_fetches(rows.mapInArrow(thin, rows.schema))
+
+
 def risk_alerts(item_responses: DataFrame) -> DataFrame:
     """One row per fetch that scores as high risk. Repeats are dropped last, so only alerts take state."""
     analysed = analysis.analyse(staging.stage(responses.parse_items(item_responses)))
     risky = filter_computed(analysed, F.col("risk_category") == HIGH_RISK)
-    return responses.distinct_fetches(risky.select(*ALERT_TYPES))
+    return _once_per_fetch(risky.select(*ALERT_TYPES))
 
 
 def raise_alerts(item_responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -49,7 +68,7 @@ def hourly_health(item_responses: DataFrame) -> DataFrame:
     hour_start = F.timestamp_add("HOUR", F.hour(fetched_at), fetched_at.cast("date").cast("timestamp_ntz"))
     outcomes = responses.classify(item_responses).select("fetch_id", hour_start.alias("hour_start"), reason)
     return (
-        responses.distinct_fetches(outcomes)
+        _once_per_fetch(outcomes)
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("responses"),
