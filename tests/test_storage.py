@@ -54,6 +54,12 @@ def test_a_failed_write_or_audit_changes_nothing(spark, table, change):
     assert content(table.read()) == {"a": 1, "b": 2}
 
 
+def test_an_overtaken_replacement_fails(spark, table):
+    with pytest.raises(FileExistsError):
+        table.replace(table.read(), audit=lambda _: table.upsert(entries(spark, c=3)))
+    assert content(table.read()) == {"a": 1, "b": 2, "c": 3}
+
+
 def test_a_reader_keeps_its_state_while_the_table_is_replaced(spark, table):
     earlier, earlier_folder = table.read(), table.path()
     table.replace(entries(spark, c=3))

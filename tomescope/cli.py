@@ -223,6 +223,7 @@ def _query(run: Run) -> DataFrame | None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tomescope", description=__doc__)
+    parser.add_argument("--spark-log-level", default="WARN", help="how much Spark itself logs (default: WARN)")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (action, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -241,6 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tomescope").setLevel(logging.INFO)
     action, _ = COMMANDS[args.command]
-    result = action(Run(SparkSession.getActiveSession() or build_session(), args))
+    spark = SparkSession.getActiveSession() or build_session(settings={"spark.log.level": args.spark_log_level})
+    result = action(Run(spark, args))
     if result is not None:
         result.show(truncate=60)

@@ -30,14 +30,21 @@ TREE_LOSSES = ("squared", "absolute")
 # Losses whose variance grows as this power of the mean price.
 VARIANCE_POWERS = {"gamma": 2.0, "tweedie": 1.5}
 
-_COLUMNS = {"labelCol": "label", "weightCol": "weight", "predictionCol": "log_price"}
+# Under absolute loss Spark steps by the residual's sign, so a tree moves a prediction by up to the learning
+# rate in label units. In plain log prices that overshoots, and after some twenty trees each only undoes the
+# one before. Counting the label in eighths keeps the steps below a typical error. Other losses don't mind.
+LABEL_UNIT = 0.125
+
+_COLUMNS = {"labelCol": "label", "weightCol": "weight", "predictionCol": "output"}
 _SPLIT_CANDIDATES = 64
 _TREES_PER_CHECKPOINT = 5
 
 
 def _in_price_units() -> Transformer:
-    """Undo the logarithm. The ceiling keeps a linear model's wildest guess, and its square, finite."""
-    return SQLTransformer(statement="SELECT *, expm1(least(log_price, 300d)) AS predicted FROM __THIS__")
+    """Add `log_price` and `predicted`. The ceiling keeps even the square of a linear model's wildest guess finite."""
+    log_price = f"least(output * {LABEL_UNIT}d, 300d)"
+    added = f"{log_price} AS log_price, expm1({log_price}) AS predicted"
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
 class Regressor(Protocol):
@@ -105,6 +112,7 @@ class BoostedTrees:
         booster = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.max_depth,
+            minInstancesPerNode=5,
             stepSize=self.learning_rate,
             lossType=self.loss if self.loss in TREE_LOSSES else "squared",
             subsamplingRate=self.row_fraction,
@@ -125,7 +133,7 @@ class BoostedTrees:
             weightCol="weight",
             predictionCol="predicted",
         )
-        return [booster, VectorAssembler(inputCols=["log_price"], outputCol="tree_output"), calibration]
+        return [booster, VectorAssembler(inputCols=["output"], outputCol="tree_output"), calibration]
 
 
 @dataclass(frozen=True)
@@ -157,7 +165,7 @@ class TrainingSet:
         distinct = materialize(train.groupBy(*key).agg(F.count("*").cast("double").alias("weight")))
         encoder = encoding.pipeline()
         rows = encoder.transform(spread_evenly(distinct, distinct.count(), key)).select(
-            "features", F.col(target).alias("target"), F.log1p(target).alias("label"), "weight"
+            "features", F.col(target).alias("target"), (F.log1p(target) / LABEL_UNIT).alias("label"), "weight"
         )
         return cls(encoding, encoder, checkpoint(rows))
 

@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs repeat the same few hundred generated classes, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without per-session class loaders, that cache also serves streams and their micro-batches.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -23,3 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. No result depends on these defaults, so any other session works too."""
     builder = SparkSession.builder.appName("tomescope").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -3,7 +3,8 @@
 Spark's `overwrite` mode deletes before it writes, so a failed job would leave nothing readable.
 Here every write goes to a new folder under `data/`, and a small numbered file under `commits/`
 then names the folders that make up the output. Readers follow the newest commit. Nothing is
-overwritten or deleted. An output takes one writer at a time.
+overwritten or deleted. An output takes one writer at a time; a replacement that another writer has
+overtaken fails rather than discard that writer's work.
 """
 
 from __future__ import annotations
@@ -77,9 +78,9 @@ class Output:
     @contextmanager
     def publishing(self, **notes: Any) -> Iterator[str]:
         """Give a new path to write to, and make it current if the block succeeds."""
-        folder = self._new_folder()
+        number, folder = self._last_number() + 1, self._new_folder()
         yield self.locate(folder)
-        self._commit(Commit(self._last_number() + 1, [folder], notes=notes))
+        self._commit(Commit(number, [folder], notes=notes))
 
     def source(self) -> str | None:
         """The version of the input that the current content was built from, if it was noted."""
@@ -130,11 +131,12 @@ class Table(Output):
         self, rows: DataFrame, audit: Audit | None = None, partition_by: Sequence[str] = (), **notes: Any
     ) -> DataFrame:
         """Publish `rows` and return them as stored. An `audit` that raises prevents the commit."""
+        number = self._last_number() + 1
         folder = self._write(rows, partition_by)
         stored = self._scan(folder, rows.schema)
         if audit:
             audit(stored)
-        self._commit(Commit(self._last_number() + 1, [folder], rows.schema.jsonValue(), notes))
+        self._commit(Commit(number, [folder], rows.schema.jsonValue(), notes))
         return stored
 
     def read(self) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tomescope.session import is_local
 from tomescope.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = filesystem.create_temporary_folder(spark, tempfile.gettempdir())
     if not context.getCheckpointDir():

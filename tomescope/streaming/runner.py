@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import threading
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tomescope.session import is_local
 from tomescope.sources.literals import literal_table
 from tomescope.sources.outputs import KeyedTable
 from tomescope.sources.warehouse import Warehouse
@@ -16,23 +18,29 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _STARTING = threading.Lock()
 
 
-def start(writer: DataStreamWriter, name: str, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
-    """Start or resume a query. It runs every `interval`, or without one drains its input and stops.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How to keep state, where the session has not said so itself.
 
-    No row is ever too late for these jobs, so no watermark evicts their state. It is kept in RocksDB,
-    on disk rather than on the heap, unless the session has chosen a state store itself.
+    No row is ever too late for these jobs, so no watermark evicts their state. RocksDB keeps it on disk
+    rather than on the heap. Spark never merges state partitions, so one machine gets one per core.
     """
+    wanted = {_STATE_STORE_SETTING: _ROCKSDB}
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+
+
+def start(writer: DataStreamWriter, name: str, warehouse: Warehouse, interval: str | None) -> StreamingQuery:
+    """Start or resume a query. It runs every `interval`, or without one drains its input and stops."""
+    spark = warehouse.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.stream_checkpoint(name))
-    settings = warehouse.spark.conf
-    with _STARTING:
-        if settings.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_STORE_SETTING)
+    # A query copies the session's settings when it starts, so they can be taken back at once.
+    with _STARTING, ExitStack() as afterwards:
+        for setting, value in _state_settings(spark).items():
+            spark.conf.set(setting, value)
+            afterwards.callback(spark.conf.unset, setting)
+        return writer.start()
 
 
 def create_if_missing(table: KeyedTable, stream: DataFrame) -> None:
