@@ -54,14 +54,15 @@ def first_aspect(aspects: Column, name: str) -> Column:
 def distinct_aspects(aspects: Column) -> Column:
     """One entry per non-empty name, the last one winning. Never null."""
 
-    def first_of_each_name(entries: Column) -> Column:
-        return bind(
-            entries["name"],
-            lambda names: F.transform(
-                F.array_distinct(names),
-                lambda name: F.element_at(entries, F.array_position(names, name).cast("int")),
-            ),
-        )
+    def last_of_each_name(entries: Column) -> Column:
+        def pick(names_backwards: Column) -> Column:
+            return F.transform(
+                F.array_distinct(names_backwards),
+                lambda name: F.element_at(entries, -F.array_position(names_backwards, name).cast("int")),
+            )
+
+        has_repeats = F.size(F.array_distinct(entries["name"])) < F.size(entries)
+        return F.when(has_repeats, bind(F.reverse(entries["name"]), pick)).otherwise(entries)
 
     named = F.filter(aspects, lambda entry: entry["name"] != "")
-    return F.coalesce(bind(F.reverse(named), first_of_each_name), F.array().cast(ASPECTS_SCHEMA))
+    return F.coalesce(bind(named, last_of_each_name), F.array().cast(ASPECTS_SCHEMA))

@@ -85,18 +85,18 @@ def with_edition_flags(staged: DataFrame) -> DataFrame:
 
 def with_resolved_volume(tiered: DataFrame) -> DataFrame:
     """Settle on one volume or range, say how far to trust it, and flag a contradicting description."""
-    confidence = (
-        F.when(volumes.VOLUME_LIST.found_in(F.col("title")), "low")
-        .when(F.coalesce(*ASPECT_SOURCES).isNotNull(), "high")
-        .when(F.col("volume_number").isNotNull(), "medium")
-        .otherwise("low")
-    )
     resolved = tiered.withColumns(
         {
             "volume_number": F.coalesce(*map(_usable, START_SOURCES)),
             "volume_number_end": F.coalesce(*map(_usable, END_SOURCES)),
         }
     )
+    confidence = (
+        F.when(volumes.VOLUME_LIST.found_in(F.col("title")), "low")
+        .when(F.coalesce(*ASPECT_SOURCES).isNotNull(), "high")
+        .when(F.col("volume_number").isNotNull(), "medium")
+        .otherwise("low")
+    )
     return resolved.withColumns({"volume_confidence": confidence, "title_desc_mismatch": texts_disagree()})
 
 

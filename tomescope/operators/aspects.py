@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.functions.documents import distinct_aspects, first_aspect, parse_aspects
@@ -26,15 +26,17 @@ AUDITED_ASPECTS = {
 PROFILED_ASPECTS = ("Unit of Sale", "Style", "Format", "Genre", "Intended Audience")
 
 
+def _aspects() -> Column:
+    return distinct_aspects(parse_aspects(F.col("localized_aspects")))
+
+
 def _with_aspects(documents: DataFrame) -> DataFrame:
-    return documents.withColumn("aspects", distinct_aspects(parse_aspects(F.col("localized_aspects"))))
+    return documents.withColumn("aspects", _aspects())
 
 
 def aspect_pairs(documents: DataFrame) -> DataFrame:
     """One row per listing and aspect name, with the last value given for that name."""
-    return _with_aspects(documents).select(
-        "item_id", F.inline_outer("aspects").alias("aspect_name", "aspect_value")
-    ).where(F.col("aspect_name").isNotNull())
+    return documents.select("item_id", F.inline(_aspects()).alias("aspect_name", "aspect_value"))
 
 
 def coverage(documents: DataFrame) -> DataFrame:
