@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tomescope.operators import features, responses
 from tomescope.plans.catalog import all_queries
 from tomescope.plans.starting_points import fact_rows
+from tomescope.sources import archive
 from tomescope.sources.tables import ITEM_RESPONSES
 from tomescope.streaming import monitoring
 
@@ -92,6 +93,10 @@ def test_unused_texts_are_not_read(spark, small_dir, name, texts):
     assert set(re.findall(r"(\w+):", schema)) == {"item_id", "price", "created_at", *texts}
 
 
+def test_an_archive_lookup_filters_in_the_scan(spark, tmp_path):
+    assert "EqualTo(safe_name,a_b)" in explain(archive.find_documents(spark, str(tmp_path), ["a|b"]), "formatted")
+
+
 def test_payloads_are_dropped_before_the_shuffle(spark, small_dir):
     fetched = ITEM_RESPONSES.read(spark, small_dir)
     for rows in (responses.rejected(fetched), responses.latest_items(fetched), monitoring.hourly_health(fetched)):
