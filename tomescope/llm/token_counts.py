@@ -7,8 +7,10 @@ per block then tells each block how many documents precede it and where its firs
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +74,7 @@ def count_tokens(
 
 def open_file_system(uri: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location as Spark spells it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=string.punctuation))
 
 
 def _search_blocks(
