@@ -29,13 +29,14 @@ ODD_DOCUMENTS: list[Document] = [
     (-4, "another text under the same id"),
     (None, "a repeated row"),
     (-5, "A Repeated  ROW"),
-    (2**62 + 1, "﻿École école ÉCOLE 　 月の配達人 📦\x85x y\x00z\x1cw\n"),
+    (2**62 + 1, "\ufeffÉcole école\u00a0ÉCOLE \u3000 月の配達人 📦\x85x\u2028y\x00z\x1cw\n"),
 ]
 
 # Names that the operators use for their results or along the way, and one that needs quoting.
 CLASHING_NAMES = (
     "carried", "row", "kept", "Keep_ID", "count", "text_hash", "filter_block", "lane_0", "_salt", "verdict", "n_words",
-    "spans", "digest", "component", "shard", "position", "slice", "cut", "removed_lines", "ids", "part", "step", "a.b`c",
+    "spans", "digest", "component", "shard", "position", "slice", "cut", "removed_lines", "ids", "part", "step",
+    "a.b`c",
 )
 
 

@@ -69,11 +69,13 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
     texts = [f"Reach me: reader{n}@example.com" for n in range(80)]
     texts += [f"{words} {handle}" for handle in handles for words in ("reach me", "forum alias")]
     texts += ["forum alias star_99", "see version 10.0.0.1", *(f"see version v1.2.{n}" for n in range(20))]
-    texts += [*(f"of the reader{n}@example.com" for n in range(30)), "of the 1990s", *["write a@b.c"] * 30, "write 2024x"]
+    texts += [*(f"of the reader{n}@example.com" for n in range(30)), "of the 1990s"]
+    texts += [*["write a@b.c"] * 30, "write 2024x"]
     docs = frame(spark, enumerate(texts))
 
     def discovered(iterations: int) -> set[str]:
-        spans = find_personal_data(docs, BootstrapSettings(iterations, min_score=0.6)).select("doc_id", F.inline("spans"))
+        found = find_personal_data(docs, BootstrapSettings(iterations, min_score=0.6))
+        spans = found.select("doc_id", F.inline("spans"))
         return {texts[doc_id][start:end] for doc_id, kind, start, end in spans.collect() if kind == "identifier"}
 
     assert discovered(1) == set(handles)
@@ -82,7 +84,7 @@ def test_trust_spreads_from_seeds_to_patterns_to_unseen_identifiers(spark):
 
 def test_redaction_replaces_spans_and_leaves_all_else(spark):
     cases = {
-        "﻿📦 a@b.c﻿ and 10.0.0.1.": "﻿📦 [EMAIL]﻿ and [IP].",
+        "\ufeff📦 a@b.c\ufeff and 10.0.0.1.": "\ufeff📦 [EMAIL]\ufeff and [IP].",
         "x@10.0.0.1 +4222222222222": "[EMAIL] [PHONE]",
         "known to us as moon_7!": "known to us as [IDENTIFIER]!",
         "é a@b.c " * 20_000: "é [EMAIL] " * 20_000,

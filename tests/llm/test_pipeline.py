@@ -19,8 +19,8 @@ def test_every_stages_decisions_take_effect(spark):
     chance = random.Random(17)
     clean, copied, edited, private, nameless = (prose(chance, 80) for _ in range(5))
     long = prose(chance, 30_000)
-    documents = [(1, clean), (2, copied), (3, copied), (3, copied), (4, edited), (5, f"{edited} more"), (6, "spam " * 99)]
-    documents += [(7, f"{private} reader@example.com"), (8, long), (None, nameless), *ODD_DOCUMENTS]
+    documents = [(1, clean), (2, copied), (3, copied), (3, copied), (4, edited), (5, f"{edited} more")]
+    documents += [(6, "spam " * 99), (7, f"{private} reader@example.com"), (8, long), (None, nameless), *ODD_DOCUMENTS]
     docs = with_clashes(frame(spark, documents)).withColumn("n_chars", F.length("text").cast("long"))
 
     survivors = []

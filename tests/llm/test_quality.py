@@ -33,7 +33,7 @@ def counts_by_hand(text: str | None) -> tuple[int, ...]:
 
 def test_counts_of_odd_random_and_very_long_texts(spark):
     chance = random.Random(1)
-    pieces = ["a", "b", "ab", "A", "#<", " ", " ", " ", "\n", "\r\n", " "]
+    pieces = ["a", "b", "ab", "A", "#<", " ", " ", " ", "\n", "\r\n", "\u00a0"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(80))) for _ in range(300)]
     # Among this many windows, some hashes collide.
     texts += ["a a a", "a a a a", "ab c d a bc d", prose(chance, 250_000), "x " * 100_000]
