@@ -25,10 +25,18 @@ def test_only_whole_objects_are_documents(spark):
     texts += [whole + tail for tail in (" \n", "}", "]", " x", whole, f",{whole}")]
     texts += [whole[:place] + whole[place + 1 :] for place in range(len(whole))]
     texts += ["{'itemId': 'a'}", '{"itemId": "a",}', "12", '"text"', "null", f"[{whole}]"]
+    texts += ['{"itemId":"a"}],"x":[1', '{"itemId":"b"}],"complete":true} junk', '{"itemId":"c"}]}} junk']
+    texts += ['{"itemId":"d"}],"x":[{}', '{"itemId":"e"}]},"x":{"y":[{}', '{}]},"content":{"y":[{"itemId":"f"}']
     parsed = evaluate(spark, lambda text: strict_json(text, responses.DOCUMENT_SCHEMA).isNotNull(), texts)
     assert [text for text, is_document in zip(texts, parsed) if is_document != is_json_object(text)] == []
 
 
+def test_text_that_closes_its_array_early_is_no_list_of_aspects(spark):
+    whole = '[{"name":"Book Title","value":"Vol 3"}]'
+    texts = [whole + tail for tail in ("", '],"x":[1', '],"x":[[]', "]}} junk")]
+    assert evaluate(spark, lambda text: parse_aspects(text).isNotNull(), texts) == [True, False, False, False]
+
+
 def test_a_document_with_unexpected_types_is_still_loaded(spark):
     payloads = [
         document("a", price="12.00"),

@@ -52,6 +52,8 @@ def test_known_cases(spark):
         "&amp;lt;": "&lt;",
         "R&D &unknown; &#; &": "R&D &unknown; &#; &",
         "ends <b": "ends",
+        'a</p title="x>y">b': "a b",
+        "a<style>p {}</style title='x>y'>b": "a b",
     }
     assert evaluate(spark, strip_html, list(cases)) == list(cases.values())
 

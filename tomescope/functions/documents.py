@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from tomescope.functions.expressions import bind
 ASPECTS_SCHEMA = "array<struct<name: string, value: string>>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Member names that no input can know. They never show in a result.
+_OPENING, _CLOSING = (f"seal_{secrets.token_hex(8)}" for _ in range(2))
 
 
 def strict_json(text: Column, schema: str) -> Column:
@@ -17,18 +21,21 @@ def strict_json(text: Column, schema: str) -> Column:
 
     Members of an unexpected type become null. At the top level `from_json` ignores trailing text,
     takes an object for an array, and answers a broken object just as it answers `{}`. One level down
-    it does none of that, so the text is parsed inside an envelope whose last member proves that the
-    parser reached the end.
+    it does none of that, so the text is parsed inside an envelope. It stands between two secret members
+    of a map, where any member that it adds shows, and a last secret member proves that the parser
+    reached the end.
     """
-    envelope = F.concat(F.lit('{"content":['), text, F.lit('],"complete":true}'))
+    before, after = f'{{"content":{{"{_OPENING}":[', f'],"{_CLOSING}":[]}},"{_CLOSING}":true}}'
+    envelope = F.concat(F.lit(before), text, F.lit(after))
     # The parser recovers from some syntax errors as it does from wrong types. Skimming tells them apart.
-    well_formed = F.from_json(envelope, "complete boolean", _STANDARD_JSON)["complete"]
+    well_formed = F.from_json(envelope, f"{_CLOSING} boolean", _STANDARD_JSON)[_CLOSING]
 
     def content(parsed: Column) -> Column:
-        is_one_value = parsed["complete"] & (F.size(parsed["content"]) == 1)
-        return F.when(is_one_value & (parsed["flawed"].isNull() | well_formed), parsed["content"][0])
+        values = parsed["content"][_OPENING]
+        sealed = parsed[_CLOSING] & (F.map_keys(parsed["content"]) == F.lit([_OPENING, _CLOSING]))
+        return F.when(sealed & (F.size(values) == 1) & (parsed["flawed"].isNull() | well_formed), values[0])
 
-    fields = f"content array<{schema}>, complete boolean, flawed string"
+    fields = f"content map<string, array<{schema}>>, {_CLOSING} boolean, flawed string"
     return bind(F.from_json(envelope, fields, _STANDARD_JSON | {"columnNameOfCorruptRecord": "flawed"}), content)
 
 

@@ -14,9 +14,9 @@ from tomescope.functions.text import strip_whitespace
 # Every alternative is possessive and accepts the end of the text, so the scan stays linear on broken HTML.
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _COMMENT = r"!--.*?(?:-->|\z)"
-_SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>])[^>]*+>?|\z)"
+_SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1(?=[\s/>]){_ATTRIBUTES}>?|\z)"
 _START_TAG = rf"[a-z]{_ATTRIBUTES}>?"
-_END_TAG = r"/[^>]*+>?"
+_END_TAG = rf"/(?:[a-z]{_ATTRIBUTES}|[^>]*+)>?"
 _DECLARATION = r"[!?][^>]*+>?"
 _MARKUP = rf"<(?:{_END_TAG}|{_SCRIPT_OR_STYLE}|{_START_TAG}|{_COMMENT}|{_DECLARATION})"
 _NEXT_TEXT = rf"(?is)(?:{_MARKUP}\s*+)*+((?:[^<]++|<(?![a-z/!?]))*+)"
