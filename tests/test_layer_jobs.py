@@ -14,6 +14,7 @@ from tomescope.functions import risk
 from tomescope.jobs import ingestion, layers, reports
 from tomescope.operators import features, mart, profiling, quality
 from tomescope.operators.quality import DataQualityError
+from tomescope.plans.quality.queries import dq_accepted_values
 from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS
 
 
@@ -41,6 +42,13 @@ def test_an_unaccepted_value_stops_the_build_and_keeps_the_old_table(spark, ware
     assert [row.item_id for row in warehouse.mart.read().collect()] == ["a"]
 
 
+def test_a_fact_table_that_garbles_a_column_fails_the_accepted_values(spark, odd_dir, monkeypatch):
+    facts = mart.facts
+    monkeypatch.setattr(mart, "facts", lambda rows: facts(rows).withColumn("risk_category", F.col("volume_confidence")))
+    with pytest.raises(DataQualityError, match="mart"):
+        dq_accepted_values(spark, odd_dir)
+
+
 def test_strict_checks_name_what_failed(spark):
     facts = mart.facts(frame(spark, RAW_LISTINGS, [listing("a", currency=None), listing("b", price=None)]))
     with pytest.raises(DataQualityError, match="null_feature.*null_price"):

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tomescope.jobs import layers
 from tomescope.operators import features, quality, responses, staging
 from tomescope.plans.starting_points import analysed_listings, current_listings, fact_rows
-from tomescope.sources.scratch import materialize
 from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS, SEARCH_HITS
 
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in the layers' category columns, each passed or warned about. Raises on a failure."""
-    # The fact table takes these columns from the analysis layer as they are, so one pass serves both.
-    tested = materialize(analysed_listings(spark, data_dir).select([test.column for test in quality.MART_TESTS]))
-    return layers.check_layers(tested, tested)
+    return layers.check_layers(analysed_listings(spark, data_dir), fact_rows(spark, data_dir))
 
 
 def dq_feature_checks(spark: SparkSession, data_dir: str) -> DataFrame:
