@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows, records
-from tests.samples import frame, listing
+from tests.samples import at, document, frame, hit, listing, response
 from tomescope.jobs import ingestion
 from tomescope.jobs.ingestion import LoadedRun
 from tomescope.operators.merge import LISTING_COLUMNS
@@ -35,32 +35,53 @@ def test_imported_listings_take_the_declared_types(spark, warehouse):
 
 
 def test_each_run_is_counted_backed_up_and_loaded_once(spark, landed, warehouse):
-    assert ingestion.load_runs(*landed, warehouse) == [LoadedRun(1, 9, 29), LoadedRun(2, 17, 3), LoadedRun(9, 0, 1)]
+    runs = ingestion.load_runs(*landed, warehouse)
+    assert [(run.run_id, run.loaded, run.skipped) for run in runs] == [(1, 9, 29), (2, 17, 3), (9, 0, 1)]
     backups = read_snapshots(spark, warehouse.backup_folder)
     assert dict(backups.groupBy("run_id").count().collect()) == {1: 9, 2: 17}
 
     state = warehouse.listings.current()
-    assert ingestion.load_runs(*landed, warehouse) == [LoadedRun(9, 0, 1)]
+    assert ingestion.load_runs(*landed, warehouse) == []
     assert warehouse.listings.current() == state
 
 
 def test_a_restart_after_a_stop_between_runs_gives_the_same_table(landed, warehouse, odd_dir, monkeypatch):
     apply = warehouse.listings.apply
 
-    def stop_at_second_run(folder, last_run_id):
-        if last_run_id == 2:
+    def stop_at_second_run(folder):
+        if folder.endswith("run_id=2"):
             raise KeyboardInterrupt
-        apply(folder, last_run_id=last_run_id)
+        apply(folder)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse.listings, "apply", stop_at_second_run)
         ingestion.load_runs(*landed, warehouse)
     assert {row.last_run_id for row in warehouse.listings.read().collect()} == {None, 1}
+    assert [row.run_id for row in warehouse.load_counts.read().collect()] == [1]
 
     assert [run.run_id for run in ingestion.load_runs(*landed, warehouse)] == [2, 9]
     assert_fully_loaded(warehouse, odd_dir)
 
 
+def test_responses_and_hits_that_land_in_parts_end_as_one_load(spark, landed, warehouse, odd_dir):
+    hits, fetched = landed
+    ingestion.load_runs(hits.where("hit_rank % 2 = 0"), fetched.where("fetch_id % 2 = 0 or run_id = 2"), warehouse)
+    ingestion.load_runs(hits, fetched, warehouse)
+    assert_fully_loaded(warehouse, odd_dir)
+    counts = warehouse.load_counts.read().drop("input_digest")
+    assert_same_rows(records(counts), defined_rows("ingest_load_counts", odd_dir))
+    assert dict(read_snapshots(spark, warehouse.backup_folder).groupBy("run_id").count().collect()) == {1: 9, 2: 17}
+
+
+def test_a_late_response_dates_its_listing_but_does_not_overwrite_a_later_run(spark, warehouse):
+    ingestion.import_listings(frame(spark, RAW_LISTINGS, []), warehouse)
+    hits = frame(spark, SEARCH_HITS, [hit(run, 1, "a", run) for run in (1, 2)])
+    fetches = [response(run, "a", document("a", f"Run {run}"), run, hour) for run, hour in ((2, 5), (1, 9))]
+    ingestion.load_runs(hits, frame(spark, ITEM_RESPONSES, fetches[:1]), warehouse)
+    assert ingestion.load_runs(hits, frame(spark, ITEM_RESPONSES, fetches), warehouse) == [LoadedRun(1, 1, 1, 0, 1)]
+    assert warehouse.listings.read().select("title", "last_run_id", "created_at").collect() == [("Run 2", 2, at(9))]
+
+
 def test_a_failed_backup_only_warns(landed, warehouse, odd_dir, caplog):
     Path(warehouse.backup_folder).write_text("a file where the folder should be")
     ingestion.load_runs(*landed, warehouse)

@@ -9,11 +9,13 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import DataFrame
 
-from tomescope.operators import features, responses
+from tomescope.jobs.ingestion import import_listings
+from tomescope.operators import features, merge, responses
 from tomescope.plans.catalog import all_queries
 from tomescope.plans.starting_points import fact_rows
 from tomescope.sources import archive
-from tomescope.sources.tables import ITEM_RESPONSES
+from tomescope.sources.scratch import materialize
+from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS
 from tomescope.streaming import monitoring
 
 # The JVM interprets methods above this many bytes instead of compiling them.
@@ -42,6 +44,7 @@ PURE_QUERIES = [
 @pytest.fixture(autouse=True)
 def static_plans(settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": "1000"})
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
 
 
 def explain(rows: DataFrame, mode: str = "simple") -> str:
@@ -102,3 +105,18 @@ def test_payloads_are_dropped_before_the_shuffle(spark, small_dir):
     for rows in (responses.rejected(fetched), responses.latest_items(fetched), monitoring.hourly_health(fetched)):
         shuffled = re.findall(r"\) Exchange\nInput .*", explain(rows, "formatted"))
         assert shuffled and not any("payload" in columns for columns in shuffled)
+
+
+def test_a_merge_reads_narrow_columns_of_its_own_keys_in_a_few_scans(spark, small_dir, warehouse):
+    import_listings(RAW_LISTINGS.read(spark, small_dir), warehouse)
+    table = warehouse.listings
+    for folder in [table.stage(table.read().limit(1)) for _ in range(12)]:
+        table.apply(folder)
+    assert explain(table.read()).count("FileScan") == 3
+
+    batch = materialize(merge.winners(responses.flatten(ITEM_RESPONSES.read(spark, small_dir))).limit(3))
+    for step in (merge.newer_rows, merge.backdated):
+        plan = explain(step(table.read(batch), batch, merge.BY_TIME), "formatted")
+        scans = re.findall(r"Location: .*raw/listings.*\nPushedFilters: (.*)\nReadSchema: (.*)", plan)
+        assert len(scans) == 3
+        assert all("In(item_id" in pushed and not re.search("description|aspects", read) for pushed, read in scans)

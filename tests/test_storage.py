@@ -80,6 +80,23 @@ def test_changes_apply_in_order_through_folding_and_compaction(spark, table):
     assert len(table.current().folders) == 1 and table.source() == "first"
 
 
+def test_small_changes_rewrite_neither_a_large_change_set_nor_the_full_content(spark, tmp_path):
+    def many(count: int):
+        return spark.range(count).select(F.md5(F.col("id").cast("string")).alias("key"), F.lit(count).alias("value"))
+
+    table = KeyedTable(spark, str(tmp_path), "key", max_change_sets=3)
+    table.replace(many(20_000))
+    table.upsert(many(5000))
+    large_folders = table.current().folders
+    for value in range(4):
+        table.upsert(entries(spark, a=value))
+        table.compact(min_share=0.5)
+    assert table.current().folders[:2] == large_folders and len(table.current().folders) == 4
+    table.compact(min_share=0.1)
+    assert len(table.current().folders) == 1
+    assert content(table.read().groupBy("value").count()) == {20_000: 15_000, 5000: 5000, 3: 1}
+
+
 def test_changes_since_a_version(spark, table):
     table.upsert(entries(spark, a=3))
     version = table.current().version

@@ -3,27 +3,41 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tomescope.concurrency import run_concurrently
 from tomescope.operators import merge, responses, search
+from tomescope.sources import filesystem
+from tomescope.sources.literals import literal_table
+from tomescope.sources.outputs import COMPACTION_SHARE, KeyedTable
 from tomescope.sources.scratch import materialize
 from tomescope.sources.snapshots import write_snapshots
-from tomescope.sources.tables import RAW_LISTINGS
+from tomescope.sources.tables import ITEM_RESPONSES, RAW_LISTINGS, SEARCH_HITS
 from tomescope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_COUNTS_SCHEMA = (
+    "run_id bigint, responses bigint, loaded bigint, skipped bigint, listings_written bigint, input_digest bigint"
+)
+
 
 @dataclass(frozen=True)
 class LoadedRun:
-    """How many of a run's fetches were loaded, and how many skipped as unusable or never searched for."""
+    """A run's fetches: how many were loaded, for how many listings, and how many were unusable or never searched for.
+
+    `input_digest` stands for the fetches and the found listings that had landed by then.
+    """
 
     run_id: int
+    responses: int
     loaded: int
     skipped: int
+    listings_written: int
+    input_digest: int = field(default=0, compare=False, repr=False)
 
 
 @dataclass(frozen=True)
@@ -49,39 +63,74 @@ def upsert_fetches(item_responses: DataFrame, warehouse: Warehouse) -> UpsertCou
 
 
 def load_runs(hits: DataFrame, item_responses: DataFrame, warehouse: Warehouse) -> list[LoadedRun]:
-    """Back up and load every run after the last loaded one, each as a commit of its own.
+    """Back up and load every run that is new or has gained responses or hits, each as a commit of its own.
 
-    All pending runs are parsed, backed up and staged together, so catching up on many runs costs no
-    more passes than loading one. Each commit records its run, and a restart goes on from there.
+    The inputs must hold all that has landed for a run. A run that is loaded again never overwrites a later one, so
+    late responses, stops and restarts all end in the table that a single load gives. All pending runs are parsed,
+    backed up and staged together. Their counts are returned, and stored once their commits have been made.
     """
-    table = warehouse.listings
-    last_run = table.current().notes.get("last_run_id")
-    if last_run is not None:
-        hits, item_responses = (rows.where(F.col("run_id") > last_run) for rows in (hits, item_responses))
-
+    table, counts = warehouse.listings, warehouse.load_counts
+    recorded = {row.run_id: LoadedRun(*row) for row in counts.read().collect()} if counts.exists() else {}
+    pending = {
+        run_id: (n_responses, digest)
+        for run_id, n_responses, digest in sorted(_landed(hits, item_responses).collect())
+        if run_id not in recorded or recorded[run_id].input_digest != digest
+    }
+    if counts.exists() and not pending:
+        return []
+
+    hits, item_responses = (rows.where(F.col("run_id").isin(list(pending))) for rows in (hits, item_responses))
     items = materialize(responses.parse_items(search.queued_fetches(hits, item_responses)))
-    runs = _count_fetches(items, item_responses)
-    staged = None
-    if any(run.loaded for run in runs):
-        _try_backup(items, warehouse)
-        staged = table.stage(merge.overwrite_changes(table.read(), merge.run_winners(items)), ["run_id"])
-    for run in runs:
-        if run.loaded:
-            table.apply(f"{staged}/run_id={run.run_id}", last_run_id=run.run_id)
-        log.info("run %d: loaded %d fetches, skipped %d", run.run_id, run.loaded, run.skipped)
+    steps = (lambda: _count_loads(items, pending), lambda: _stage(items, table), lambda: _try_backup(items, warehouse))
+    runs, staged, _ = run_concurrently(warehouse.spark, lambda step: step(), steps)
+    try:
+        for run in runs:
+            if filesystem.exists(warehouse.spark, table.locate(changes := f"{staged}/run_id={run.run_id}")):
+                table.apply(changes)
+            recorded[run.run_id] = run
+            log.info("%s", run)
+    finally:
+        counts.replace(literal_table(warehouse.spark, map(astuple, recorded.values()), _COUNTS_SCHEMA).coalesce(1))
+    table.compact(COMPACTION_SHARE)
+    return runs
+
+
+def ingest(data_dir: str, warehouse: Warehouse) -> list[LoadedRun]:
+    """Start the listings table if need be, then load what has landed in `data_dir`."""
+    spark = warehouse.spark
+    import_listings(RAW_LISTINGS.read(spark, data_dir), warehouse)
+    return load_runs(SEARCH_HITS.read(spark, data_dir), ITEM_RESPONSES.read(spark, data_dir), warehouse)
+
+
+def _landed(hits: DataFrame, item_responses: DataFrame) -> DataFrame:
+    """Per run with responses: their number, and a digest of its fetch ids and found listings. Reads only ids."""
+    ids = item_responses.select("run_id", "fetch_id").unionByName(
+        hits.select("run_id", "item_id"), allowMissingColumns=True
+    )
+    figures = F.count("fetch_id").alias("responses"), F.bit_xor(F.xxhash64("fetch_id", "item_id"))
+    return ids.distinct().groupBy("run_id").agg(*figures).where(F.col("responses") > 0)
+
+
+def _count_loads(items: DataFrame, pending: dict[int, tuple[int, int]]) -> list[LoadedRun]:
+    sizes = items.groupBy("run_id").agg(F.count("*"), F.count_distinct("item_id"))
+    batches, runs = {run_id: size for run_id, *size in sizes.collect()}, []
+    for run_id, (n_responses, digest) in pending.items():
+        loaded, listings = batches.get(run_id, (0, 0))
+        runs.append(LoadedRun(run_id, n_responses, loaded, n_responses - loaded, listings, digest))
     return runs
 
 
-def _count_fetches(items: DataFrame, item_responses: DataFrame) -> list[LoadedRun]:
-    """One entry per pending run, in load order."""
-    fetched = item_responses.groupBy("run_id").agg(F.count_distinct("fetch_id").alias("fetched"))
-    counts = fetched.join(items.groupBy("run_id").count(), "run_id", "left").fillna(0)
-    return [LoadedRun(run_id, loaded, total - loaded) for run_id, total, loaded in sorted(counts.collect())]
+def _stage(items: DataFrame, table: KeyedTable) -> str:
+    """Write what each run changes to a partition of its own; a run that changes nothing gets none."""
+    origins = materialize(merge.backdated(table.read(), merge.run_winners(items, content=()), merge.BY_RUN))
+    newer = merge.newer_rows(table.read(), merge.run_winners(items), merge.BY_RUN)
+    return table.stage(newer.unionByName(merge.with_origins(table.read(origins), origins)), ["run_id"])
 
 
 def _try_backup(items: DataFrame, warehouse: Warehouse) -> None:
     """The backup is a safety net; its failure must not cost the load."""
     try:
-        log.info("backup written to %s", write_snapshots(items, warehouse.backup_folder))
+        if not items.isEmpty():
+            log.info("backup written to %s", write_snapshots(items, warehouse.backup_folder))
     except Exception:
         log.warning("the backup failed; loading without it", exc_info=True)

@@ -1,42 +1,56 @@
 """Working out how fetched listings change the stored listings table.
 
-Beside the raw columns, a stored row records the fetch that last wrote it, and whether the listing was
-`imported` with the table's first content rather than found by a fetch.
+Beside the raw columns, a stored row records the fetch that last wrote it, the run of the fetch that dates it,
+and whether the listing was `imported` with the table's first content rather than found by a fetch. These narrow
+columns decide every merge; stored content is read only for the rare listing whose date alone moves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tomescope.operators.staging import CONTENT_COLUMNS, latest_versions
 
 LISTING_COLUMNS = ("item_id", *CONTENT_COLUMNS, "created_at")
 LAST_FETCH_TYPES = {"last_run_id": "bigint", "last_fetched_at": "timestamp_ntz", "last_fetch_id": "bigint"}
-STORED_COLUMNS = (*LISTING_COLUMNS, *LAST_FETCH_TYPES, "imported")
+ORIGIN_COLUMNS = ("created_at", "first_run_id")
+STORED_COLUMNS = (*LISTING_COLUMNS, *LAST_FETCH_TYPES, "first_run_id", "imported")
+
+
+class Precedence(NamedTuple):
+    """Of a listing's fetches, the greatest `version` supplies the content and the least `origin` the date."""
+
+    version: tuple[str, ...]
+    origin: tuple[str, ...]
+
+
+BY_TIME = Precedence(("last_fetched_at", "last_fetch_id"), ("created_at", "first_run_id"))
+BY_RUN = Precedence(("last_run_id", "last_fetched_at", "last_fetch_id"), ("first_run_id", "created_at"))
 
 
 def initial_rows(raw: DataFrame) -> DataFrame:
     """The table's first content: the newest version of each listing in an existing raw table."""
-    never_fetched = {name: F.lit(None).cast(kind) for name, kind in LAST_FETCH_TYPES.items()}
-    return latest_versions(raw).withColumns({**never_fetched, "imported": F.lit(True)}).select(*STORED_COLUMNS)
+    unknown = {name: F.lit(None).cast(kind) for name, kind in (LAST_FETCH_TYPES | {"first_run_id": "bigint"}).items()}
+    return latest_versions(raw).withColumns({**unknown, "imported": F.lit(True)}).select(*STORED_COLUMNS)
 
 
-def winners(items: DataFrame, key: Sequence[str] = ("item_id",)) -> DataFrame:
-    """One row per key: the content of its latest fetch, and its earliest fetch time as `created_at`."""
+def winners(items: DataFrame, key: Sequence[str] = ("item_id",), content: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """One row per key: the `content` of its latest fetch, and the time and run of its earliest as its origin."""
     last_fetch = [F.col(name.removeprefix("last_")).alias(name) for name in LAST_FETCH_TYPES]
-    latest = F.max_by(F.struct(*CONTENT_COLUMNS, *last_fetch), F.struct("fetched_at", "fetch_id"))
-    grouped = items.groupBy(*key).agg(latest.alias("latest"), F.min("fetched_at").alias("created_at"))
-    return grouped.select(*key, "latest.*", "created_at")
+    latest = F.max_by(F.struct(*content, *last_fetch), F.struct("fetched_at", "fetch_id"))
+    origin = F.min(F.struct(F.col("fetched_at").alias("created_at"), F.col("run_id").alias("first_run_id")))
+    return items.groupBy(*key).agg(latest.alias("latest"), origin.alias("origin")).select(*key, "latest.*", "origin.*")
 
 
-def run_winners(items: DataFrame) -> DataFrame:
-    """`winners` for each run. A listing is created by the first run that loads it, for good."""
+def run_winners(items: DataFrame, content: Sequence[str] = CONTENT_COLUMNS) -> DataFrame:
+    """`winners` for each run. A listing's origin lies in the first run that has it."""
     runs_in_order = Window.partitionBy("item_id").orderBy("run_id")
-    per_run = winners(items, ["item_id", "run_id"])
-    return per_run.withColumn("created_at", F.first("created_at").over(runs_in_order))
+    per_run = winners(items, ["item_id", "run_id"], content)
+    return per_run.withColumns({name: F.first(name).over(runs_in_order) for name in ORIGIN_COLUMNS})
 
 
 def overwrite_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -44,44 +58,45 @@ def overwrite_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
     A stored `created_at` stays, even if it is null.
     """
-    known = stored.select(
-        "item_id", F.col("created_at").alias("_created_at"), F.col("imported").alias("_imported")
-    )
-    is_stored = F.col("_imported").isNotNull()
-    changes = batch.join(known, "item_id", "left").withColumns(
+    is_stored = F.col("imported").isNotNull()
+    changes = _beside_stored(stored, batch, BY_TIME, "left").withColumns(
         {
-            "created_at": F.when(is_stored, F.col("_created_at")).otherwise(F.col("created_at")),
-            "imported": F.coalesce("_imported", F.lit(False)),
+            **_origin_columns(F.when(is_stored, F.col("old_origin")).otherwise(F.struct(*BY_TIME.origin))),
+            "imported": F.coalesce("imported", F.lit(False)),
             "action": F.when(is_stored, "update").otherwise("insert"),
         }
     )
-    return changes.drop("_created_at", "_imported")
+    return changes.drop("old_version", "old_origin")
 
 
-def newest_wins_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows to upsert when batches of winners come in any order, or more than once.
+def newer_rows(stored: DataFrame, batch: DataFrame, order: Precedence) -> DataFrame:
+    """The winners that are new or beat the stored version, as rows to upsert. Imported listings keep their date.
 
-    The later fetch supplies the content, whichever side holds it. A listing that was found by a fetch
-    is dated by its earliest one. Rows that would not change are left out.
+    Together with `backdated`, this gives the same table whether batches come in order, out of order or twice.
     """
-    version = F.struct("last_fetched_at", "last_fetch_id")
-    content = F.struct(*CONTENT_COLUMNS, *LAST_FETCH_TYPES)
-    new = batch.select("item_id", "created_at", version.alias("version"), content.alias("content"))
-    old = stored.select(
-        "item_id",
-        "imported",
-        F.col("created_at").alias("old_created_at"),
-        version.alias("old_version"),
-        content.alias("old_content"),
-    )
-    is_newer = F.col("old_version.last_fetch_id").isNull() | (F.col("version") > F.col("old_version"))
+    is_newer = F.col("old_version.last_fetch_id").isNull() | (F.struct(*order.version) > F.col("old_version"))
     imported = F.coalesce("imported", F.lit(False))
-    created_at = F.when(imported, F.col("old_created_at")).otherwise(F.least("created_at", "old_created_at"))
-    changed = new.join(old, "item_id", "left").where(is_newer | (created_at < F.col("old_created_at")))
-    merged = changed.select(
-        "item_id",
-        F.when(is_newer, F.col("content")).otherwise(F.col("old_content")).alias("kept"),
-        created_at.alias("created_at"),
-        imported.alias("imported"),
-    )
-    return merged.select("item_id", "kept.*", "created_at", "imported").select(*STORED_COLUMNS)
+    origin = F.when(imported, F.col("old_origin")).otherwise(F.least(F.struct(*order.origin), "old_origin"))
+    newer = _beside_stored(stored, batch, order, "left").where(is_newer)
+    return newer.withColumns({**_origin_columns(origin), "imported": imported}).drop("old_version", "old_origin")
+
+
+def backdated(stored: DataFrame, batch: DataFrame, order: Precedence) -> DataFrame:
+    """The keys and origins of winners that lose to the stored version, but show that the listing is older."""
+    known = _beside_stored(stored.where(~F.col("imported")), batch, order, "inner")
+    is_older = (F.struct(*order.version) <= F.col("old_version")) & (F.struct(*order.origin) < F.col("old_origin"))
+    return known.where(is_older).select(batch.columns).drop(*CONTENT_COLUMNS, *LAST_FETCH_TYPES)
+
+
+def with_origins(stored: DataFrame, origins: DataFrame) -> DataFrame:
+    """The stored rows of `backdated` listings with their new origins, as rows to upsert."""
+    return stored.drop(*ORIGIN_COLUMNS).join(origins, "item_id")
+
+
+def _beside_stored(stored: DataFrame, batch: DataFrame, order: Precedence, how: str) -> DataFrame:
+    version, origin = F.struct(*order.version).alias("old_version"), F.struct(*order.origin).alias("old_origin")
+    return batch.join(stored.select("item_id", "imported", version, origin), "item_id", how)
+
+
+def _origin_columns(origin: Column) -> dict[str, Column]:
+    return {name: origin[name] for name in ORIGIN_COLUMNS}

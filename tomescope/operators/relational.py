@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from tomescope.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 SALTS = 1024
+MAX_LISTED_KEYS = 200
 
 _BYTES_PER_HASHED_ROW = 64
 
@@ -42,6 +43,21 @@ def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) ->
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
 
 
+def key_filter(keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows with one of these keys. `keys` is one column of a stored table.
+
+    A few keys become a filter that reaches the scan, where sorted files skip most of their pages. More keys are joined,
+    by broadcast if they measure small.
+    """
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.take(max_listed + 1)]
+    if len(listed) <= max_listed:
+        wanted = F.col(key).isin(listed)
+        return lambda rows: rows.where(wanted)
+    lookup = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return lambda rows: rows.join(lookup, key, "left_semi")
+
+
 def join_salted(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

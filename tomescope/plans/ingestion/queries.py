@@ -61,11 +61,18 @@ def upsert_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings table after backing up and loading each run in turn."""
-    warehouse = warehouse_with_listings(spark, data_dir)
-    ingestion.load_runs(SEARCH_HITS.read(spark, data_dir), ITEM_RESPONSES.read(spark, data_dir), warehouse)
+    warehouse = Warehouse.temporary(spark)
+    ingestion.ingest(data_dir, warehouse)
     return warehouse.listings.read().select(*LISTING_COLUMNS, "last_run_id")
 
 
+def ingest_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored record of each run's load: its fetches, those loaded and skipped, and the listings written."""
+    warehouse = Warehouse.temporary(spark)
+    ingestion.ingest(data_dir, warehouse)
+    return warehouse.load_counts.read().drop("input_digest")
+
+
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, how many of the listings found were loaded, failed or never fetched."""
     tables = (INGEST_RUNS, SEARCH_HITS, ITEM_RESPONSES)

@@ -29,6 +29,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return fs.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    fs, path = _resolve(spark, folder)
+    return fs.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     fs, path = _resolve(spark, location)
     stream = fs.open(path)

@@ -14,17 +14,20 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tomescope.functions.expressions import first_case
 from tomescope.operators.ordering import first_per_key
+from tomescope.operators.relational import key_filter
 from tomescope.sources import filesystem
 
 DELETED = "_deleted"
+# Jobs that keep adding changes compact a table once those reach this share of its full content.
+COMPACTION_SHARE = 0.5
 
 Audit = Callable[[DataFrame], None]
 
@@ -167,10 +170,7 @@ class KeyedTable(Table):
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys`, only those, picked out before the parts are merged."""
         commit = self.current()
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
+        wanted = (lambda rows: rows) if keys is None else key_filter(keys.select(self.key))
         schema = StructType.fromJson(commit.schema)
         rows = wanted(self._scan(commit.folders[0], schema))
         if len(commit.folders) > 1:
@@ -194,8 +194,7 @@ class KeyedTable(Table):
             return None
         if later_commits == 0:
             return self.read().limit(0)
-        changes = self._changes(commit).where(F.col("_age") < later_commits)
-        return self._newest(changes).where(~F.col(DELETED)).drop(DELETED)
+        return self._newest(self._changes(commit, later_commits)).where(~F.col(DELETED)).drop(DELETED)
 
     def upsert(self, rows: DataFrame, audit: Audit | None = None, **notes: Any) -> DataFrame:
         """Insert or replace `rows`, one per key, and return them as stored.
@@ -210,34 +209,43 @@ class KeyedTable(Table):
         return stored
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write changes without applying them, and return their folder."""
-        return self._write(self._as_changes(rows), partition_by)
+        """Write changes, sorted by key, without applying them, and return their folder."""
+        return self._write(self._as_changes(rows).sortWithinPartitions(*partition_by, self.key), partition_by)
 
     def apply(self, folder: str, **notes: Any) -> None:
         """Commit a staged folder, or one partition of it. Earlier notes stay unless given again."""
         last = self.current()
-        folders = last.folders
-        if len(folders) > self.max_change_sets:
-            folders = [folders[0], self._write(self._newest(self._changes(last)))]
+        folders = self._folded(last) if len(last.folders) > self.max_change_sets else last.folders
         self._commit(Commit(last.number + 1, [*folders, folder], last.schema, {**last.notes, **notes}))
 
-    def compact(self) -> None:
-        """Fold the change sets into the full content, so that reads are plain scans again."""
+    def compact(self, min_share: float = 0.0) -> None:
+        """Fold the change sets into the full content if they have `min_share` of its size; reads become plain scans."""
         commit = self.current()
-        if len(commit.folders) > 1:
-            self.replace(self.read(), **commit.notes | {"compacts": commit.version})
+        full_size, *change_sizes = self._sizes(commit.folders)
+        if change_sizes and sum(change_sizes) >= min_share * full_size:
+            self.replace(self.read().sortWithinPartitions(self.key), **commit.notes | {"compacts": commit.version})
+
+    def _sizes(self, folders: Sequence[str]) -> list[int]:
+        return [filesystem.size_in_bytes(self.spark, self.locate(folder)) for folder in folders]
+
+    def _folded(self, commit: Commit) -> list[str]:
+        """Merge the newest change sets up to the first that outweighs them, so that a row is seldom rewritten."""
+        sizes, count = self._sizes(commit.folders[:0:-1]), min(2, len(commit.folders) - 1)
+        while count < len(sizes) and sizes[count] <= sum(sizes[:count]):
+            count += 1
+        return [*commit.folders[:-count], self._write(self._newest(self._changes(commit, count)))]
 
     @staticmethod
     def _as_changes(rows: DataFrame) -> DataFrame:
         return rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
 
-    def _changes(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(DELETED, "boolean")
-        change_sets = [
-            self._scan(folder, schema).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(reversed(commit.folders[1:]))
-        ]
-        return reduce(DataFrame.unionByName, change_sets)
+    def _changes(self, commit: Commit, newest: int | None = None) -> DataFrame:
+        """The rows of all change sets, or of the `newest` ones, in one scan; `_age` counts the later sets."""
+        folders = commit.folders[:0:-1][:newest]
+        path = F.col("_metadata.file_path")
+        age = first_case((path.contains(f"/{folder}/"), age) for age, folder in enumerate(folders))
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add(DELETED, "boolean"))
+        return reader.parquet(*map(self.locate, folders)).withColumn("_age", age)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_per_key(changes, [self.key], [F.asc("_age")]).drop("_age")

@@ -18,6 +18,7 @@ class Warehouse:
 
         self.listings = KeyedTable(spark, f"{root}/raw/listings", key="item_id")
         self.new_listing_ids = KeyedTable(spark, f"{root}/raw/new_listing_ids", key="item_id")
+        self.load_counts = Table(spark, f"{root}/raw/load_counts")
         self.archive = Output(spark, f"{root}/raw/response_archive")
         self.backup_folder = f"{root}/raw/backups"
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tomescope.operators import merge, responses
-from tomescope.operators.relational import fits_broadcast
-from tomescope.sources.scratch import materialized
+from tomescope.operators.relational import key_filter
+from tomescope.sources.outputs import COMPACTION_SHARE
+from tomescope.sources.scratch import materialize, materialized
 from tomescope.sources.warehouse import Warehouse
 from tomescope.streaming import runner
 
@@ -17,12 +18,15 @@ def merge_responses(batch: DataFrame, warehouse: Warehouse) -> None:
     """Merge one micro-batch into the listings table as one commit.
 
     The table remembers which fetch wrote each row, so a replayed or late batch does no harm and the
-    stream needs no state. Only the batch's listings are looked up and written.
+    stream needs no state. Only the batch's listings are looked up, by their narrow version columns, and written.
     """
+    table = warehouse.listings
+    table.compact(COMPACTION_SHARE)
     with materialized(responses.with_plain_description(merge.winners(responses.flatten(batch)))) as winners:
-        keys = winners.select("item_id")
-        stored = warehouse.listings.read(F.broadcast(keys) if fits_broadcast(keys) else keys)
-        warehouse.listings.upsert(merge.newest_wins_changes(stored, winners))
+        stored = table.read(winners)
+        with materialized(merge.backdated(stored, winners, merge.BY_TIME)) as origins:
+            newer = merge.newer_rows(stored, winners, merge.BY_TIME)
+            table.upsert(newer.unionByName(merge.with_origins(table.read(origins), origins)))
 
 
 def upsert_listings(item_responses: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -41,16 +45,20 @@ def first_hits(hits: DataFrame) -> DataFrame:
 def discover_listings(
     hits: DataFrame, known: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep one row, with its earliest hit, for every searched listing that `known` does not hold."""
+    """Keep one row, with its earliest hit, for every searched listing that `known` does not hold.
+
+    The known ids are reduced once, at the start, to a sorted table in which each micro-batch looks up its own.
+    """
     sightings = first_hits(hits)
     runner.create_if_missing(warehouse.new_listing_ids, sightings)
+    distinct_ids = known.select("item_id").distinct()
+    known_ids = materialize(distinct_ids.repartitionByRange("item_id").sortWithinPartitions("item_id"))
 
     def store(batch: DataFrame, _: int) -> None:
+        warehouse.new_listing_ids.compact(COMPACTION_SHARE)
         with materialized(batch) as seen:
-            ids, known_ids = seen.select("item_id"), known.select("item_id")
-            if fits_broadcast(ids):
-                known_ids = known_ids.join(F.broadcast(ids), "item_id", "left_semi")
-            warehouse.new_listing_ids.upsert(seen.join(known_ids.distinct(), "item_id", "left_anti"))
+            seen_before = known_ids.transform(key_filter(seen.select("item_id")))
+            warehouse.new_listing_ids.upsert(seen.join(seen_before, "item_id", "left_anti"))
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(store)
     return runner.start(writer, "new_listing_ids", warehouse, interval)
