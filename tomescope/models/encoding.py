@@ -21,10 +21,10 @@ from tomescope.operators.relational import join_lookup
 from tomescope.sources.scratch import materialize
 
 # Every task holds the whole model, so its width has to be bounded.
-MAX_MODEL_FEATURES = 100_000
+MAX_INDICATORS = 100_000
 
 # A misread range can give an infinite volume count, which Spark's estimators refuse.
-_LARGEST_INPUT = 1e15
+_INSTEAD_OF_INFINITY = 1e15
 
 
 def _indicator_name(column: str) -> str:
@@ -32,6 +32,11 @@ def _indicator_name(column: str) -> str:
     return f"concat('{column}=', {column})"
 
 
+def _finite(column: str) -> str:
+    """SQL for a column as a double; only values that are not finite change."""
+    return f"if(double({column}) < double('inf'), double({column}), {_INSTEAD_OF_INFINITY}d)"
+
+
 def _raw_values(listings: DataFrame, keep: Sequence[str], numeric: Sequence[str]) -> DataFrame:
     """One row per listing and numeric or boolean feature, and per indicator that the listing sets."""
     values = [(F.lit(name), F.col(name).cast("double")) for name in (*numeric, *BOOLEAN_FEATURES)]
@@ -40,12 +45,20 @@ def _raw_values(listings: DataFrame, keep: Sequence[str], numeric: Sequence[str]
     return listings.select(*keep, F.inline(F.array(*entries)))
 
 
-def fit_divisors(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def feature_names(train: DataFrame) -> DataFrame:
+    """Every encoded `feature` that these train rows define."""
+    return _raw_values(train, [], NUMERIC_FEATURES).select("feature").distinct()
+
+
+def _value_counts(train: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    return materialize(_raw_values(train, [], numeric).groupBy("feature", "raw_value").count())
+
+
+def _divisors(counts: DataFrame) -> DataFrame:
     """Each encoded `feature` with its `divisor`: its interquartile range, or 1 where that is 0.
 
     An indicator's zeros are counted by subtraction, never listed.
     """
-    counts = materialize(_raw_values(train, [], numeric).groupBy("feature", "raw_value").count())
     listings = counts.where(F.col("feature") == BOOLEAN_FEATURES[0]).agg(F.sum("count")).scalar()
     zeros = counts.where(F.col("feature").contains("=")).select(
         "feature", F.lit(0.0).alias("raw_value"), (listings - F.col("count")).alias("count")
@@ -63,7 +76,8 @@ def encoded_values(feature_sets: DataFrame) -> DataFrame:
     Reads `feature_sets` twice, so pass a stored table.
     """
     values = _raw_values(feature_sets, ["item_id", "split"], NUMERIC_FEATURES).where(F.col("raw_value") != 0)
-    scaled = join_lookup(values, fit_divisors(train_rows(feature_sets)), ["feature"], spread_by="item_id")
+    divisors = _divisors(_value_counts(train_rows(feature_sets), NUMERIC_FEATURES))
+    scaled = join_lookup(values, divisors, ["feature"], spread_by="item_id")
     scaled_value = (F.col("raw_value") / F.col("divisor")).alias("scaled_value")
     return scaled.select("item_id", "feature", "split", "raw_value", "divisor", scaled_value)
 
@@ -81,14 +95,24 @@ class Encoding:
         return (*self.columns, *self.indicators)
 
     @classmethod
-    def fit(cls, train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -> Encoding | None:
-        """The encoding of these train rows; None if there are none."""
-        divisors = dict(fit_divisors(train, numeric).take(MAX_MODEL_FEATURES + 1))
+    def fit(
+        cls,
+        train: DataFrame,
+        numeric: Sequence[str] = NUMERIC_FEATURES,
+        min_listings: int = 1,
+        max_indicators: int = MAX_INDICATORS,
+    ) -> Encoding | None:
+        """The encoding of these train rows, without the indicators that fewer than `min_listings` set.
+
+        None if there are no rows. More than `max_indicators` remaining indicators are an error.
+        """
+        columns = (*numeric, *BOOLEAN_FEATURES)
+        counts = _value_counts(train, numeric).where(F.col("feature").isin(*columns) | (F.col("count") >= min_listings))
+        divisors = dict(_divisors(counts).take(len(columns) + max_indicators + 1))
         if not divisors:
             return None
-        if len(divisors) > MAX_MODEL_FEATURES:
-            raise ValueError(f"currency and seller_location have over {MAX_MODEL_FEATURES} distinct values")
-        columns = (*numeric, *BOOLEAN_FEATURES)
+        if len(divisors) > len(columns) + max_indicators:
+            raise ValueError(f"over {max_indicators} currencies and locations: raise max_indicators or min_listings")
         indicators = tuple(sorted(divisors.keys() - columns))
         return cls(columns, indicators, tuple(divisors[name] for name in (*columns, *indicators)))
 
@@ -97,15 +121,15 @@ class Encoding:
 
     def pipeline(self) -> PipelineModel:
         """Spark ML stages that add the `features` vector, and are saved with the model."""
-        inputs = {f"{name}_input": f"least(double({name}), {_LARGEST_INPUT}d)" for name in self.columns}
+        inputs = {f"{name}_input": _finite(name) for name in self.columns}
         selected = [f"{value} AS {name}" for name, value in inputs.items()]
         selected.append(f"array({', '.join(map(_indicator_name, CATEGORICAL_FEATURES))}) AS categories")
         scales = Vectors.dense([1 / divisor for divisor in self.divisors])
-        return PipelineModel(
-            [
-                SQLTransformer(statement=f"SELECT *, {', '.join(selected)} FROM __THIS__"),
-                CountVectorizerModel.from_vocabulary(list(self.indicators), "categories", "indicators"),
-                VectorAssembler(inputCols=[*inputs, "indicators"], outputCol="raw_features"),
-                ElementwiseProduct(scalingVec=scales, inputCol="raw_features", outputCol="features"),
-            ]
-        )
+        stages = [SQLTransformer(statement=f"SELECT *, {', '.join(selected)} FROM __THIS__")]
+        parts = list(inputs)
+        if self.indicators:
+            stages.append(CountVectorizerModel.from_vocabulary(list(self.indicators), "categories", "indicators"))
+            parts.append("indicators")
+        stages.append(VectorAssembler(inputCols=parts, outputCol="raw_features"))
+        stages.append(ElementwiseProduct(scalingVec=scales, inputCol="raw_features", outputCol="features"))
+        return PipelineModel(stages)

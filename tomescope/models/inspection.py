@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tomescope.functions.expressions import percent
+from tomescope.models.encoding import feature_names
 from tomescope.models.price import predict
-from tomescope.operators.features import FEATURES, typical_listing
+from tomescope.operators.features import FEATURES
+from tomescope.operators.ordering import number_rows
 from tomescope.operators.relational import melt
 from tomescope.sources.literals import literal_table
 from tomescope.sources.scratch import scratch_folder
@@ -39,34 +41,33 @@ def _splits(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     )
 
 
-def feature_importance(spark: SparkSession, model: PipelineModel | None, names: Sequence[str]) -> DataFrame:
-    """Each encoded feature's share of the splits, of their mean gain and of their mean cover."""
+def feature_importance(model: PipelineModel | None, inputs: Sequence[str], train: DataFrame) -> DataFrame:
+    """Each encoded feature's share of the splits, of their mean gain and of their mean cover.
+
+    `inputs` name the model's input vector. Indicators of `train` that were too rare for it are listed as unused.
+    """
+    spark = train.sparkSession
     usage = (
         _splits(spark, model)
         .groupBy("position")
         .agg(F.count("*").alias("split_count"), F.avg("gain").alias("gain"), F.avg("cover").alias("cover"))
     )
-    features = literal_table(spark, enumerate(names), "position int, feature string")
     shares = [
-        F.coalesce(F.round(percent(F.col(measure), F.sum(measure).over(Window.partitionBy())), 2), F.lit(0.0))
-        .alias(name)
+        F.round(percent(F.col(measure), F.sum(measure).over(Window.partitionBy())), 2).alias(name)
         for name, measure in {"gain_pct": "gain", "weight_pct": "split_count", "cover_pct": "cover"}.items()
     ]
-    report = features.join(usage, "position", "left").fillna(0).select("feature", "split_count", *shares)
-    return report.withColumns(
-        {
-            "unused": F.col("split_count") == 0,
-            "gain_rank": F.row_number().over(Window.orderBy(F.desc("gain_pct"), "feature")),
-        }
-    )
+    names = literal_table(spark, enumerate(inputs), "position int, feature string")
+    used = usage.join(names, "position").select("feature", "split_count", *shares)
+    report = feature_names(train).join(used, "feature", "left").fillna(0)
+    ranked = number_rows(report.withColumn("order", -F.col("gain_pct")), [], ["order", "feature"], "gain_rank")
+    return ranked.select(*used.columns, (F.col("split_count") == 0).alias("unused"), F.col("gain_rank").cast("int"))
 
 
-def partial_dependence(model: PipelineModel | None, train: DataFrame) -> DataFrame:
-    """Predict the typical train listing with one feature changed at a time.
+def partial_dependence(model: PipelineModel | None, train: DataFrame, typical: DataFrame) -> DataFrame:
+    """Predict the `typical` listing, one row, with one feature changed at a time.
 
     On the 'true' row of a flag, `delta` is what setting that flag adds to the price.
     """
-    typical = typical_listing(train)
     baseline = typical.first()
     feature, value = F.col("feature"), F.col("feature_value")
 
@@ -82,5 +83,27 @@ def partial_dependence(model: PipelineModel | None, train: DataFrame) -> DataFra
         return F.when(feature == name, value.try_cast(kind)).otherwise(F.lit(baseline[name]).cast(kind))
 
     predictions = predict(model, changes.withColumns({name: changed_or_typical(name) for name in FEATURES}))
-    step = F.col("predicted") - F.lag("predicted").over(Window.partitionBy(feature).orderBy(value))
-    return predictions.select(feature, value, "predicted", F.when(feature.isin(*FLAG_SWEEPS), step).alias("delta"))
+    # Only a flag's two rows share a window, so the locations need not meet in one task.
+    pair = Window.partitionBy(feature, F.when(~feature.isin(*FLAG_SWEEPS), value)).orderBy(value)
+    delta = F.col("predicted") - F.lag("predicted").over(pair)
+    return predictions.select(feature, value, "predicted", delta.alias("delta"))
+
+
+def feature_effects(importance: DataFrame, curves: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per feature before encoding: its summed importance, and the values that price the typical listing at either end.
+
+    `baseline` is one row with the `predicted` price of the typical listing itself.
+    """
+    totals = importance.groupBy(F.substring_index("feature", "=", 1).alias("feature")).agg(
+        F.count("*").alias("encoded_inputs"),
+        F.sum("split_count").alias("split_count"),
+        F.round(F.sum("gain_pct"), 2).alias("gain_pct"),
+    )
+    predicted, value = F.col("predicted"), F.col("feature_value")
+    extremes = curves.groupBy("feature").agg(
+        F.min_by(value, F.struct(predicted, value)).alias("lowest_value"),
+        F.min(predicted).alias("lowest_price"),
+        F.min_by(value, F.struct(-predicted, value)).alias("highest_value"),
+        F.max(predicted).alias("highest_price"),
+    )
+    return totals.withColumn("baseline_price", baseline.select(predicted).scalar()).join(extremes, "feature", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.models.price import RandomForest, TrainingSet
-from tomescope.models.training import spread_evenly
+from tomescope.models.training import into_shards
 from tomescope.operators.features import SEED
 from tomescope.operators.quantiles import exact_quantiles
 from tomescope.sources.scratch import checkpoint
@@ -27,7 +27,9 @@ _SPREAD_TREE_DEPTH = 4
 _MIN_RESIDUALS_PER_LEAF = 200
 
 
-def fit_intervals(train: DataFrame, levels: tuple[float, float, float] = DEFAULT_LEVELS) -> PipelineModel | None:
+def fit_intervals(
+    train: DataFrame, levels: tuple[float, float, float] = DEFAULT_LEVELS, forest: RandomForest = RandomForest()
+) -> PipelineModel | None:
     """A model that adds the three `BOUNDS`; None without train rows. Pass a stored table."""
     if not 0 <= levels[0] <= levels[1] <= levels[2] <= 1:
         raise ValueError("the three levels must ascend between 0 and 1")
@@ -38,10 +40,10 @@ def fit_intervals(train: DataFrame, levels: tuple[float, float, float] = DEFAULT
     divisible = 0 < held_back < total
     fitting, calibration = (train.where(~calibrates), train.where(calibrates)) if divisible else (train, train)
 
-    centre = TrainingSet.prepare(fitting).fit(RandomForest())
+    centre = TrainingSet.prepare(fitting, layout=forest.layout).fit(forest)
     residual = F.log1p("price") - F.col("log_price")
     residuals = checkpoint(
-        centre.transform(spread_evenly(calibration, held_back, ["item_id"])).select(
+        centre.transform(into_shards(calibration, forest.layout.shards)).select(
             "features", residual.alias("residual"), F.abs(residual).alias("miss")
         )
     )

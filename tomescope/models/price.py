@@ -21,34 +21,46 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.models.encoding import Encoding
-from tomescope.models.training import fit_stages, spread_evenly
-from tomescope.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SEED
-from tomescope.sources.scratch import checkpoint, materialize
+from tomescope.models.encoding import MAX_INDICATORS, Encoding
+from tomescope.models.training import SHARDS, fit_stages, into_shards
+from tomescope.operators.features import NUMERIC_FEATURES, SEED
+from tomescope.sources.scratch import checkpoint
 
 TREE_LOSSES = ("squared", "absolute")
 # Losses whose variance grows as this power of the mean price.
 VARIANCE_POWERS = {"gamma": 2.0, "tweedie": 1.5}
 
-# Under absolute loss Spark steps by the residual's sign, so a tree moves a prediction by up to the learning
-# rate in label units. In plain log prices that overshoots, and after some twenty trees each only undoes the
-# one before. Counting the label in eighths keeps the steps below a typical error. Other losses don't mind.
-LABEL_UNIT = 0.125
+# Predictions stop at this log price, so that even the square of a linear model's wildest guess is finite.
+MAX_LOG_PRICE = 300
 
-_COLUMNS = {"labelCol": "label", "weightCol": "weight", "predictionCol": "output"}
+_COLUMNS = {"labelCol": "label", "predictionCol": "output"}
 _SPLIT_CANDIDATES = 64
 _TREES_PER_CHECKPOINT = 5
 
 
 def _in_price_units() -> Transformer:
-    """Add `log_price` and `predicted`. The ceiling keeps even the square of a linear model's wildest guess finite."""
-    log_price = f"least(output * {LABEL_UNIT}d, 300d)"
+    """Add `log_price` and `predicted`."""
+    log_price = f"least(output, {MAX_LOG_PRICE}d)"
     added = f"{log_price} AS log_price, expm1({log_price}) AS predicted"
     return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How train rows are laid out for a regressor.
+
+    Every pass runs in `shards` tasks. A tree's leaf holds at least `min_listings` listings, so an indicator that fewer
+    set could never split and stays out of the input vector. `max_indicators` bounds the width of that vector.
+    """
+
+    shards: int = SHARDS
+    min_listings: int = 5
+    max_indicators: int = MAX_INDICATORS
+
+
 class Regressor(Protocol):
     name: ClassVar[str]
+    layout: Layout
 
     def stages(self) -> list[Estimator | Transformer]:
         """Unfitted stages that lead from `features` to `predicted`."""
@@ -60,6 +72,8 @@ class Linear:
 
     name: ClassVar[str] = "linear"
 
+    layout: Layout = Layout(min_listings=1)
+
     def stages(self) -> list[Estimator | Transformer]:
         # The indicators of a column sum to 1, so only a trace of ridge makes the solution unique.
         return [LinearRegression(regParam=1e-8, **_COLUMNS), _in_price_units()]
@@ -72,12 +86,13 @@ class RandomForest:
     trees: int = 30
     max_depth: int = 9
     seed: int = SEED
+    layout: Layout = Layout()
 
     def stages(self) -> list[Estimator | Transformer]:
         forest = RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=3,
+            minInstancesPerNode=self.layout.min_listings,
             featureSubsetStrategy="0.6",
             maxBins=_SPLIT_CANDIDATES,
             seed=self.seed,
@@ -103,6 +118,7 @@ class BoostedTrees:
     row_fraction: float = 1.0
     feature_fraction: float = 1.0
     seed: int = SEED
+    layout: Layout = Layout()
 
     def __post_init__(self) -> None:
         if self.loss not in (*TREE_LOSSES, *VARIANCE_POWERS):
@@ -112,7 +128,7 @@ class BoostedTrees:
         booster = GBTRegressor(
             maxIter=self.trees,
             maxDepth=self.max_depth,
-            minInstancesPerNode=5,
+            minInstancesPerNode=self.layout.min_listings,
             stepSize=self.learning_rate,
             lossType=self.loss if self.loss in TREE_LOSSES else "squared",
             subsamplingRate=self.row_fraction,
@@ -130,7 +146,6 @@ class BoostedTrees:
             linkPower=0.0,
             featuresCol="tree_output",
             labelCol="target",
-            weightCol="weight",
             predictionCol="predicted",
         )
         return [booster, VectorAssembler(inputCols=["output"], outputCol="tree_output"), calibration]
@@ -138,7 +153,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded train rows on which any number of regressors can be fitted."""
+    """Encoded train rows, one per listing, on which any number of regressors of one layout can be fitted."""
 
     encoding: Encoding
     encoder: PipelineModel
@@ -151,21 +166,16 @@ class TrainingSet:
         target: str = "price",
         numeric: Sequence[str] = NUMERIC_FEATURES,
         scaled: bool = True,
+        layout: Layout = Layout(),
     ) -> TrainingSet | None:
-        """Fit the encoding and apply it; None without train rows. Reads `train` twice.
-
-        Listings with equal features and target become one weighted row. The features are coarse, so
-        the hundreds of passes of a boosted fit grow far slower than the table.
-        """
-        encoding = Encoding.fit(train, numeric)
+        """Fit the encoding and apply it; None without train rows. Reads `train` twice."""
+        encoding = Encoding.fit(train, numeric, layout.min_listings, layout.max_indicators)
         if encoding is None:
             return None
         encoding = encoding if scaled else encoding.unscaled()
-        key = [*encoding.columns, *CATEGORICAL_FEATURES, target]
-        distinct = materialize(train.groupBy(*key).agg(F.count("*").cast("double").alias("weight")))
         encoder = encoding.pipeline()
-        rows = encoder.transform(spread_evenly(distinct, distinct.count(), key)).select(
-            "features", F.col(target).alias("target"), (F.log1p(target) / LABEL_UNIT).alias("label"), "weight"
+        rows = encoder.transform(into_shards(train, layout.shards)).select(
+            "features", F.col(target).alias("target"), F.log1p(target).alias("label")
         )
         return cls(encoding, encoder, checkpoint(rows))
 
@@ -178,13 +188,18 @@ def fit(training_set: TrainingSet | None, regressor: Regressor) -> PipelineModel
     return training_set.fit(regressor) if training_set else None
 
 
-def predict(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
-    """Add `predicted` to listings that have the feature columns. Without a model there are no rows."""
+def predict_or_null(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
+    """Add `predicted` to listings that have the feature columns. Without a model it is null."""
     if model is None:
-        return listings.withColumn("predicted", F.lit(None).cast("double")).limit(0)
+        return listings.withColumn("predicted", F.lit(None).cast("double"))
     return model.transform(listings).select(*listings.columns, "predicted")
 
 
+def predict(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
+    """Like `predict_or_null`, but without a model there are no rows."""
+    return predict_or_null(model, listings if model else listings.limit(0))
+
+
 def predict_prices(model: PipelineModel | None, listings: DataFrame) -> DataFrame:
     """Like `predict`, with each listing's price beside the prediction as `actual`."""
     return predict(model, listings).withColumn("actual", F.col("price"))

@@ -2,29 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-# Below the first size a task costs more to schedule than to run; above the second it may not fit in memory.
-MIN_ROWS_PER_TASK = 8_000
-MAX_ROWS_PER_TASK = 1_000_000
+# The default number of tasks in each pass of a fit. Allow about one shard per million train rows.
+SHARDS = 4
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """As many tasks as there are cores, as far as the bounds on a task's size allow."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
+def into_shards(listings: DataFrame, shards: int) -> DataFrame:
+    """Deal listings into that many partitions, in a shuffled order.
 
-
-def spread_evenly(rows: DataFrame, count: int, key: Sequence[str | Column]) -> DataFrame:
-    """Partition `count` rows with distinct keys into tasks of a useful size.
-
-    Place and order follow from the key alone, so seeded fits do not depend on the input's order.
+    Place and order follow from hashes of `item_id` alone, so a seeded fit depends on neither the input's order nor
+    the cluster's size.
     """
-    return rows.repartition(task_count(rows.sparkSession, count), *key).sortWithinPartitions(*key)
+    return listings.repartition(shards, "item_id").sortWithinPartitions(F.xxhash64("item_id"), "item_id")
 
 
 def fit_stages(stages: Sequence[Estimator | Transformer], rows: DataFrame) -> PipelineModel:

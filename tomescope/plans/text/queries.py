@@ -95,4 +95,9 @@ def text_risk_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-branch text network's losses and metrics, epoch by epoch until it stops early."""
-    return text_risk.train_network(*_vectors(spark, data_dir))
+    return text_risk.train_network(*_vectors(spark, data_dir)).drop("val_accuracy", "val_precision", "val_recall")
+
+
+def text_classifier_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test metrics of the logistic text classifier and of the network at its best epoch."""
+    return text_risk.compare_classifiers(*_vectors(spark, data_dir))
