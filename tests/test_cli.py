@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.comparing import assert_same_rows, defined_rows, records
+from tests.samples import document, hit, listing, response, write_tables
 from tomescope.cli import main
-from tomescope.jobs import pricing
+from tomescope.jobs import pricing, text_risk
 from tomescope.operators import mart
 
 
@@ -27,10 +28,39 @@ def test_the_commands_chain_through_one_warehouse(spark, odd_dir, warehouse, cap
     item_id = pricing.read_predictions(warehouse).first().item_id
     main(["diagnose", item_id, *stored])
     assert item_id in capsys.readouterr().out
+    saved = warehouse.price_model.current()
+    main(["explain", *stored])
+    assert "seller_location" in capsys.readouterr().out and warehouse.price_model.current() == saved
     main(["appraise", *both])
     assert warehouse.appraisals.read().where("predicted > 0").count() > 0
 
 
+def test_newly_fetched_listings_reach_the_fact_table_and_the_training_texts(spark, tmp_path, warehouse):
+    def land(*fetched: str) -> list[str]:
+        data_dir = write_tables(
+            tmp_path / "data",
+            raw_listings=[listing("old")],
+            search_hits=[hit(1, rank, item_id) for rank, item_id in enumerate(("new", "late"))],
+            item_responses=[response(number, item_id, document(item_id)) for number, item_id in enumerate(fetched)],
+        )
+        return ["--data", data_dir, "--warehouse", warehouse.root]
+
+    def ids_reached() -> list[set[str]]:
+        tables = (warehouse.mart, warehouse.feature_sets, warehouse.report(text_risk.SCORES_REPORT))
+        return [{row.item_id for row in table.read().collect()} for table in tables]
+
+    both = land("new")
+    for command in (["ingest"], ["refresh", "--trees", "1"], ["train-text"]):
+        main([*command, *both])
+    assert ids_reached() == [{"old", "new"}] * 3
+
+    main(["run", "--resume", "--trees", "1", *land("new", "late")])
+    assert ids_reached() == [{"old", "new", "late"}] * 3
+    model = warehouse.price_model.current()
+    main(["run", "--resume", "--trees", "1", *both])
+    assert warehouse.price_model.current() == model
+
+
 def test_a_query_can_be_written_to_a_folder(spark, odd_dir, tmp_path):
     main(["query", "review_queue", "--data", odd_dir, "--output", str(tmp_path / "queue")])
     assert_same_rows(records(spark.read.parquet(str(tmp_path / "queue"))), defined_rows("review_queue", odd_dir))

@@ -11,7 +11,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.jobs import experiments, ingestion, layers, pricing, refresh, reports, text_risk
-from tomescope.models.price import BoostedTrees
+from tomescope.models.experiments import COMPARED_MODELS
+from tomescope.models.network import TrainingSettings
+from tomescope.models.price import BoostedTrees, Layout, Regressor
+from tomescope.models.training import SHARDS
 from tomescope.models.tuning import FULL_GRID, Grid
 from tomescope.plans.catalog import all_queries
 from tomescope.session import build_session
@@ -32,6 +35,14 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
+    @property
+    def booster(self) -> BoostedTrees:
+        return BoostedTrees(self.args.trees, learning_rate=self.args.learning_rate, layout=Layout(self.args.shards))
+
+    @property
+    def compared_models(self) -> list[Regressor]:
+        return [replace(model, layout=replace(model.layout, shards=self.args.shards)) for model in COMPARED_MODELS]
+
     def read(self, table: InputTable) -> DataFrame:
         return table.read(self.spark, self.args.data)
 
@@ -45,6 +56,9 @@ OPTIONS = {
     "--data": {"required": True, "help": "folder with the input tables, each as NAME.parquet"},
     "--warehouse": {"required": True, "help": "folder for tables, models and reports"},
     "--trees": {"type": int, "default": BoostedTrees.trees, "help": "number of boosted trees"},
+    "--learning-rate": {"type": float, "default": BoostedTrees.learning_rate, "help": "step size of the boosting"},
+    "--shards": {"type": int, "default": SHARDS, "help": "tasks per training pass; allow one per million train rows"},
+    "--batch-size": {"type": int, "default": TrainingSettings.batch_size, "help": "rows per network step, all shards"},
     "--resume": {"action": "store_true", "help": "skip stages that were built from the current input"},
     "--largest-errors": {"action": "store_true", "help": "log the ten largest errors"},
     "--full-grid": {"action": "store_true", "help": "try all 432 combinations instead of 8"},
@@ -57,6 +71,7 @@ OPTIONS = {
     "job": {"choices": ["listings", "new-ids", "alerts", "health"]},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "see the 'queries' command"},
 }
+BOOSTER_OPTIONS = ("--trees", "--learning-rate", "--shards")
 COMMANDS: dict[str, tuple[Action, Sequence[str]]] = {}
 
 
@@ -68,17 +83,22 @@ def command(name: str, *options: str) -> Callable[[Action], Action]:
     return register
 
 
-@command("refresh", "--data", "--warehouse", "--trees", "--resume")
+@command("run", "--data", "--warehouse", *BOOSTER_OPTIONS, "--resume")
+def _run(run: Run) -> DataFrame:
+    """Load what has landed, rebuild the fact table, and train the price model and the text classifier on it."""
+    return refresh.ingest_to_models(run.args.data, run.warehouse, run.booster, run.args.resume)
+
+
+@command("refresh", "--data", "--warehouse", *BOOSTER_OPTIONS, "--resume")
 def _refresh(run: Run) -> DataFrame:
     """Build and test the fact table, then prepare, train and evaluate the price model."""
-    return refresh.full_refresh(run.args.data, run.warehouse, BoostedTrees(run.args.trees), run.args.resume)
+    return refresh.full_refresh(run.args.data, run.warehouse, run.booster, run.args.resume)
 
 
 @command("ingest", "--data", "--warehouse")
 def _ingest(run: Run) -> None:
-    """Back up and load every run that is not loaded yet."""
-    ingestion.import_listings(run.read(RAW_LISTINGS), run.warehouse)
-    ingestion.load_runs(run.read(SEARCH_HITS), run.read(ITEM_RESPONSES), run.warehouse)
+    """Back up and load every run that is new or has late responses."""
+    ingestion.ingest(run.args.data, run.warehouse)
 
 
 @command("upsert", "--data", "--warehouse")
@@ -96,8 +116,9 @@ def _upsert_files(run: Run) -> None:
 
 @command("mart", "--data", "--warehouse")
 def _mart(run: Run) -> None:
-    """Rebuild and test the fact table from raw listings."""
-    layers.build_mart(run.read(RAW_LISTINGS), run.warehouse)
+    """Rebuild and test the fact table from the ingested listings, or from raw listings if there are none."""
+    source = layers.listing_source(run.args.data, run.warehouse)
+    layers.publish_mart(source.latest, run.warehouse, source.version)
 
 
 @command("update-mart", "--warehouse")
@@ -139,10 +160,10 @@ def _features(run: Run) -> None:
     pricing.prepare_feature_sets(run.warehouse)
 
 
-@command("train", "--warehouse", "--trees")
+@command("train", "--warehouse", *BOOSTER_OPTIONS)
 def _train(run: Run) -> None:
     """Train and save the price model, with its test predictions."""
-    pricing.train_model(run.warehouse, BoostedTrees(run.args.trees))
+    pricing.train_model(run.warehouse, run.booster)
 
 
 @command("evaluate", "--warehouse", "--largest-errors")
@@ -151,6 +172,12 @@ def _evaluate(run: Run) -> DataFrame:
     return pricing.evaluate_model(run.warehouse, run.args.largest_errors)
 
 
+@command("explain", "--warehouse")
+def _explain(run: Run) -> DataFrame:
+    """Write the saved price model's importance and what-if reports, without refitting it."""
+    return pricing.explain_model(run.warehouse).orderBy("gain_pct", ascending=False)
+
+
 @command("diagnose", "item_ids", "--warehouse")
 def _diagnose(run: Run) -> DataFrame:
     """Show the price model's prediction and error for particular test listings."""
@@ -163,32 +190,41 @@ def _appraise(run: Run) -> None:
     pricing.appraise(run.read(ITEM_RESPONSES), run.warehouse)
 
 
-@command("compare", "--warehouse")
+@command("compare", "--warehouse", "--shards")
 def _compare(run: Run) -> DataFrame:
     """Compare linear, random-forest and boosted price models."""
-    return experiments.compare_models(run.warehouse)
+    return experiments.compare_models(run.warehouse, run.compared_models)
 
 
-@command("per-volume", "--warehouse")
+@command("per-volume", "--warehouse", "--shards")
 def _per_volume(run: Run) -> None:
     """Test whether modelling the price per volume beats modelling the whole price."""
-    experiments.try_per_volume_target(run.warehouse)
+    experiments.try_per_volume_target(run.warehouse, run.compared_models)
 
 
-@command("tune", "--warehouse", "--trees", "--full-grid")
+@command("unseen-locations", "--warehouse", *BOOSTER_OPTIONS)
+def _unseen_locations(run: Run) -> None:
+    """Test how well the price model does on countries that it never saw."""
+    experiments.hold_out_locations(run.warehouse, run.booster)
+
+
+@command("tune", "--warehouse", "--trees", "--shards", "--full-grid")
 def _tune(run: Run) -> DataFrame:
     """Cross-validate settings of the boosted model, then refit and test the best."""
-    grid = replace(FULL_GRID if run.args.full_grid else Grid(), trees=run.args.trees)
-    return experiments.tune_model(run.warehouse, grid).orderBy("score_rank")
+    grid = replace(FULL_GRID if run.args.full_grid else Grid(), trees=run.args.trees, layout=Layout(run.args.shards))
+    return experiments.tune_model(run.warehouse, grid).ranking.orderBy("score_rank")
 
 
-@command("train-text", "--data", "--warehouse", "--network")
+@command("train-text", "--data", "--warehouse", "--network", "--shards", "--batch-size")
 def _train_text(run: Run) -> None:
-    """Fit and save the vocabularies and a text risk classifier."""
-    texts = text_risk.split_corpus(run.read(RAW_LISTINGS))
-    vectors = text_risk.prepare_vectors(texts, run.read(STOP_WORDS), run.warehouse)
-    train = text_risk.train_network if run.args.network else text_risk.train_classifier
-    train(vectors, run.warehouse)
+    """Fit and save the vocabularies and a text risk classifier, on the ingested listings if there are any."""
+    source, stop_words = layers.listing_source(run.args.data, run.warehouse), run.read(STOP_WORDS)
+    if run.args.network:
+        vectors = text_risk.prepare_vectors(text_risk.split_corpus(source.rows), stop_words, run.warehouse)
+        settings = TrainingSettings(batch_size=run.args.batch_size, shards=run.args.shards)
+        text_risk.train_network(vectors, run.warehouse, settings)
+    else:
+        text_risk.train_on_listings(source.rows, stop_words, run.warehouse, source.version)
 
 
 @command("classify", "--data", "--warehouse", "--network")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tomescope.operators import analysis, mart, quality, staging
 from tomescope.sources.outputs import DELETED
 from tomescope.sources.scratch import materialize
+from tomescope.sources.tables import RAW_LISTINGS
 from tomescope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,23 @@ class StagingLayer(NamedTuple):
     malformed_aspects: int
 
 
+class ListingSource(NamedTuple):
+    """All `rows` that layers are built from, each listing's `latest` one, and a `version` that changes with them."""
+
+    rows: DataFrame
+    latest: DataFrame
+    version: str
+
+
+def listing_source(data_dir: str, warehouse: Warehouse) -> ListingSource:
+    """The warehouse's listings once ingestion has started them; until then the landed `raw_listings`."""
+    if warehouse.listings.exists():
+        version, stored = warehouse.listings.current().version, warehouse.listings.read()
+        return ListingSource(stored, stored, version)
+    raw = RAW_LISTINGS.read(warehouse.spark, data_dir)
+    return ListingSource(raw, staging.latest_versions(raw), RAW_LISTINGS.fingerprint(warehouse.spark, data_dir))
+
+
 def _publish_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows
@@ -43,25 +61,30 @@ def build_staging(raw: DataFrame) -> StagingLayer:
     return StagingLayer(_publish_view(staged.select(*staging.STAGED_COLUMNS), STAGING_VIEW), malformed)
 
 
-def _analysis_layer(raw: DataFrame) -> DataFrame:
-    staged = staging.stage(staging.latest_versions(raw)).select(*staging.STAGED_COLUMNS)
+def _analysis_layer(latest: DataFrame) -> DataFrame:
+    staged = staging.stage(latest).select(*staging.STAGED_COLUMNS)
     return analysis.analyse(_publish_view(staged, STAGING_VIEW))
 
 
 def build_analysis(raw: DataFrame) -> DataFrame:
     """Compute the analysis layer once, test it, and publish it as a view."""
-    analysed = materialize(_analysis_layer(raw))
+    analysed = materialize(_analysis_layer(staging.latest_versions(raw)))
     quality.require_passed(quality.accepted_values(analysed, "analysis", quality.ANALYSIS_TESTS))
     return _publish_view(analysed, ANALYSIS_VIEW)
 
 
 def build_mart(raw: DataFrame, warehouse: Warehouse, source: str | None = None) -> DataFrame:
-    """Rebuild the fact table from raw listings and return it as stored.
+    """Rebuild the fact table from raw listings with any number of versions each. Takes a single shuffle."""
+    return publish_mart(staging.latest_versions(raw), warehouse, source)
+
+
+def publish_mart(latest: DataFrame, warehouse: Warehouse, source: str | None = None) -> DataFrame:
+    """Rebuild the fact table from listings that have one version each, and return it as stored.
 
-    The two lower layers stay views, so all three run as one plan with a single shuffle. The new files
-    are tested before they replace the previous table. `source` names the input's version.
+    The two lower layers stay views, so all three run as one plan. The new files are tested before they
+    replace the previous table. `source` names the input's version.
     """
-    facts = _publish_view(_analysis_layer(raw), ANALYSIS_VIEW).select(*mart.MART_COLUMNS)
+    facts = _publish_view(_analysis_layer(latest), ANALYSIS_VIEW).select(*mart.MART_COLUMNS)
     return _publish_view(warehouse.mart.replace(facts, _audit_mart, source=source), MART_VIEW)
 
 

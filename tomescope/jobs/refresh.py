@@ -1,49 +1,53 @@
-"""The whole batch chain: fact table, tests, feature sets, price model and evaluation."""
+"""The whole batch chain: ingestion, fact table, tests, feature sets, models and their evaluation."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.jobs import layers, pricing
+from tomescope.jobs import ingestion, layers, pricing, text_risk
 from tomescope.models.price import BoostedTrees, Regressor
 from tomescope.operators.features import held_out_rows, train_rows
 from tomescope.operators.metrics import REGRESSION_METRICS
 from tomescope.sources.outputs import Output
-from tomescope.sources.tables import RAW_LISTINGS
+from tomescope.sources.tables import STOP_WORDS
 from tomescope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_REPORTED_FACTS = ("price", "volume_count", "volume_confidence", "risk_category")
+
+
+def _stage(resume: bool, name: str, output: Output, source: str, build: Callable[[], object]) -> str:
+    """Build `output`, unless the run resumes and finds it built from `source`; return its version."""
+    if resume and output.source() == source:
+        log.info("%s: up to date", name)
+    else:
+        try:
+            build()
+        except Exception:
+            log.error("%s: failed", name)
+            raise
+        log.info("%s: published at %s", name, output.path())
+    return output.current().version
+
 
 def full_refresh(
     data_dir: str, warehouse: Warehouse, regressor: Regressor = BoostedTrees(), resume: bool = False
 ) -> DataFrame:
     """Run every stage on the stored output of the one before, and return one row of sizes and metrics.
 
-    The first failure stops the run. With `resume`, a stage is skipped if its published output was
-    built from exactly the input it would get now; use that to go on after a stop, with equal settings.
+    The listings are the warehouse's if any have been ingested, else those in `data_dir`. The first failure
+    stops the run. With `resume`, a stage is skipped if its published output was built from exactly the
+    input it would get now; use that to go on after a stop, with equal settings.
     """
-    raw = RAW_LISTINGS.read(warehouse.spark, data_dir)
-    report = warehouse.report(pricing.METRICS_REPORT, "json")
-
-    def stage(name: str, output: Output, source: str, build: Callable[[], object]) -> str:
-        if resume and output.source() == source:
-            log.info("%s: up to date", name)
-        else:
-            try:
-                build()
-            except Exception:
-                log.error("%s: failed", name)
-                raise
-            log.info("%s: published at %s", name, output.path())
-        return output.current().version
-
-    files = RAW_LISTINGS.fingerprint(warehouse.spark, data_dir)
-    facts = stage("fact table", warehouse.mart, files, lambda: layers.build_mart(raw, warehouse, files))
+    raw, latest, version = layers.listing_source(data_dir, warehouse)
+    report, stage = warehouse.report(pricing.METRICS_REPORT, "json"), partial(_stage, resume)
+    facts = stage("fact table", warehouse.mart, version, lambda: layers.publish_mart(latest, warehouse, version))
     sets = stage("feature sets", warehouse.feature_sets, facts, lambda: pricing.prepare_feature_sets(warehouse))
     model = stage("price model", warehouse.price_model, sets, lambda: pricing.train_model(warehouse, regressor))
     stage("evaluation", report, model, lambda: pricing.evaluate_model(warehouse))
@@ -57,3 +61,29 @@ def full_refresh(
     }
     sizes = [rows.agg(F.count("*")).scalar().alias(name) for name, rows in outputs.items()]
     return report.read().select(*sizes, *REGRESSION_METRICS)
+
+
+def ingest_to_models(
+    data_dir: str, warehouse: Warehouse, regressor: Regressor = BoostedTrees(), resume: bool = False
+) -> DataFrame:
+    """Load what has landed, then run `full_refresh` and train the text classifier on the resulting listings.
+
+    Returns each fact row's split for either model, with the model's estimate where it was held out.
+    """
+    ingestion.ingest(data_dir, warehouse)
+    full_refresh(data_dir, warehouse, regressor, resume)
+    listings, _, version = layers.listing_source(data_dir, warehouse)
+    text_scores, stop_words = warehouse.report(text_risk.SCORES_REPORT), STOP_WORDS.read(warehouse.spark, data_dir)
+    train_text = partial(text_risk.train_on_listings, listings, stop_words, warehouse, version)
+    _stage(resume, "text classifier", text_scores, version, train_text)
+
+    parts = [
+        warehouse.mart.read().select("item_id", *_REPORTED_FACTS),
+        listings.select("item_id", "last_run_id"),
+        warehouse.feature_sets.read().select("item_id", F.col("split").alias("price_split")),
+        pricing.read_predictions(warehouse).select("item_id", F.col("predicted").alias("predicted_price")),
+        text_scores.read().withColumnsRenamed({"split": "text_split", "probability": "risk_probability"}),
+    ]
+    return reduce(lambda rows, more: rows.join(more, "item_id", "left"), parts).select(
+        "item_id", "last_run_id", *_REPORTED_FACTS, "price_split", "text_split", "predicted_price", "risk_probability"
+    )

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.jobs import experiments as experiment_jobs
 from tomescope.jobs import pricing, refresh
-from tomescope.models import encoding, experiments, inspection, intervals, price
+from tomescope.models import encoding, experiments, intervals
 from tomescope.operators import baselines, features, metrics
 from tomescope.plans.starting_points import fact_rows, warehouse_with_mart
 from tomescope.sources.scratch import materialize
 from tomescope.sources.tables import ITEM_RESPONSES
 from tomescope.sources.warehouse import Warehouse
 
+_UNVARIED_SETTINGS = ("row_fraction", "feature_fraction")
+
 
 def _feature_sets(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
     return features.feature_sets(model_eligible(spark, data_dir), *extra_columns)
 
 
-def _stored_train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(features.train_rows(_feature_sets(spark, data_dir)).drop("item_id", "title"))
-
-
 def _comparable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = [*metrics.DETAIL_COLUMNS, *baselines.COMPARABLE_BY, "volume_tier", "price", "split"]
     return baselines.comparable_predictions(materialize(_feature_sets(spark, data_dir, "volume_tier").select(needed)))
@@ -39,6 +37,12 @@ def _warehouse_with_model(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _explained_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = _warehouse_with_model(spark, data_dir)
+    pricing.explain_model(warehouse)
+    return warehouse
+
+
 def model_eligible(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plausibly official listings with a trusted volume, with condition and set size encoded."""
     return features.eligible_listings(fact_rows(spark, data_dir))
@@ -100,11 +104,21 @@ def price_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.evaluate_model(_warehouse_with_model(spark, data_dir))
 
 
+def price_model_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten test listings that the price model predicts worst, from its stored predictions."""
+    return metrics.largest_errors(pricing.stored_diagnostics(_warehouse_with_model(spark, data_dir)))
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and metrics after running the whole batch chain."""
     return refresh.full_refresh(data_dir, Warehouse.temporary(spark))
 
 
+def ingest_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's splits and held-out estimates, after loading all runs and training both models on the result."""
+    return refresh.ingest_to_models(data_dir, Warehouse.temporary(spark))
+
+
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshly fetched listings with their risk, and the saved model's price for the eligible ones."""
     return pricing.appraise(ITEM_RESPONSES.read(spark, data_dir), _warehouse_with_model(spark, data_dir))
@@ -117,8 +131,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight settings of the boosted model, ranked by five-fold cross-validation."""
-    ranking = experiment_jobs.tune_model(_warehouse_with_feature_sets(spark, data_dir))
-    return ranking.drop("row_fraction", "feature_fraction", "score_range")
+    ranking = experiment_jobs.tune_model(_warehouse_with_feature_sets(spark, data_dir)).ranking
+    return ranking.drop(*_UNVARIED_SETTINGS, "score_range")
+
+
+def tuned_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid's best settings with their fold scores, and the test metrics of their refit on all train rows."""
+    return experiment_jobs.tune_model(_warehouse_with_feature_sets(spark, data_dir)).best.drop(*_UNVARIED_SETTINGS)
+
+
+def unseen_location_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test listing priced by a model that never saw its seller's country."""
+    return experiment_jobs.hold_out_locations(_warehouse_with_feature_sets(spark, data_dir))
 
 
 def per_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,20 +153,22 @@ def per_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What leaking risk scores and feature scaling do to the price model's test metrics."""
     feature_sets = _feature_sets(spark, data_dir, *experiments.RISK_SCORES)
-    return experiments.ablation(materialize(feature_sets.drop("item_id", "title")))
+    return experiments.ablation(materialize(feature_sets.drop("title")))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model's features ranked by gain, with split counts, cover and those never used."""
-    training_set = price.TrainingSet.prepare(_stored_train_rows(spark, data_dir))
-    names = training_set.encoding.names if training_set else ()
-    return inspection.feature_importance(spark, price.fit(training_set, price.BoostedTrees()), names)
+    return _explained_warehouse(spark, data_dir).report(pricing.IMPORTANCE_REPORT).read()
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the typical listing's predicted price moves with location, condition, edition and set size."""
-    train = _stored_train_rows(spark, data_dir)
-    return inspection.partial_dependence(price.fit(price.TrainingSet.prepare(train), price.BoostedTrees()), train)
+    return _explained_warehouse(spark, data_dir).report(pricing.WHAT_IF_REPORT).read()
+
+
+def explain_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the eleven features matters to the saved price model, and in which direction."""
+    return pricing.explain_model(_warehouse_with_model(spark, data_dir))
 
 
 def price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
