@@ -27,7 +27,8 @@ def ids_of():
 
 def test_segment_boundaries_change_no_id(ids_of):
     chance, codec = random.Random(8), bpe.RankCodec(read_vocabulary(bpe.RANK_FILE), segment_chars=3)
-    pieces = [" ", " ", "\n", "\n", "\t", "\r", "\u00a0", "\u3000", "\x1c", "\x85", "the", "'s", "'", "12", "!", "é", "📦"]
+    pieces = [" ", " ", "\n", "\n", "\t", "\r", "\u00a0", "\u3000", "\x1c", "\x85"]
+    pieces += ["the", "'s", "'", "12", "!", "é", "📦"]
     for _ in range(5000):
         text = "".join(chance.choices(pieces, k=chance.randrange(25)))
         assert codec.encode(text).tobytes() == ids_of(text)

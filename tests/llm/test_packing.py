@@ -40,7 +40,8 @@ def sequence_sizes(pieces) -> list[int]:
 
 def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(ids_of):
     chance = random.Random(10)
-    pieces = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "the", "'s", "1", "!", "é", "<|endoftext|>"]
+    pieces = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
+    pieces += ["the", "'s", "1", "!", "é", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(20))) for _ in range(9000)]
     batches = [pa.record_batch({"text": part}) for part in (texts[:6000], ["", ""], texts[6000:])]
     for batch, encoded in WordEncoder(read_vocabulary(TOKENIZER_FILE)).encode(batches):
