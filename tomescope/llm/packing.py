@@ -1,7 +1,7 @@
 """Packing documents into training sequences by the sum-of-squares rule (Csirik et al. 2006).
 
 Each task tokenises and packs its own rows online, so nothing is shuffled and no ids wait in memory for their window to
-fill. A lost task is redone alone.
+fill. A lost task is redone alone, with the same result if the input is a stored table.
 """
 
 from __future__ import annotations
