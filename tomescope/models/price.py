@@ -35,7 +35,6 @@ MAX_LOG_PRICE = 300
 
 _COLUMNS = {"labelCol": "label", "predictionCol": "output"}
 _SPLIT_CANDIDATES = 64
-_TREES_PER_CHECKPOINT = 5
 
 
 def _in_price_units() -> Transformer:
@@ -134,7 +133,6 @@ class BoostedTrees:
             subsamplingRate=self.row_fraction,
             featureSubsetStrategy="all" if self.feature_fraction == 1 else str(self.feature_fraction),
             maxBins=_SPLIT_CANDIDATES,
-            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
             **_COLUMNS,
         )
