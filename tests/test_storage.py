@@ -179,6 +179,19 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark, settings, t
     assert list(tmp_path.iterdir()) == []
 
 
+def test_a_stored_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize_result(spark, lambda: spark.range(3)))
+        steps.append(scratch.materialize(steps[0].where("id > 0")))
+        return steps[1]
+
+    result = scratch.materialize_result(spark, build)
+    assert not any(filesystem.exists(spark, file) for step in steps for file in step.inputFiles())
+    assert result.count() == scratch.materialize(result).count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from tomescope.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -28,8 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return filesystem.create_temporary_folder(spark, shared_folder(spark))
+    """A new, empty shared folder that lasts as long as the application, or the `materialize_result` around it."""
+    return filesystem.create_temporary_folder(spark, _working_folder.get() or shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what `build` returns, then remove the scratch tables that it made on the way."""
+    result_folder = scratch_folder(spark)
+    with filesystem.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _working_folder.set(folder)
+        try:
+            return _store(build(), result_folder)
+        finally:
+            _working_folder.reset(outer)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but only for the block, so that an endless stream leaves nothing behind."""
