@@ -38,14 +38,14 @@ def sequence_sizes(pieces) -> list[int]:
     return list(sizes.values())
 
 
-def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(ids_of):
-    chance = random.Random(10)
-    pieces = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c"]
-    pieces += ["the", "'s", "1", "!", "é", "<|endoftext|>"]
+@pytest.mark.parametrize("cache", [{}, {"cache_cells": 50, "cache_ids": 3000}], ids=["roomy cache", "tiny cache"])
+def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(ids_of, cache):
+    chance, encoder = random.Random(10), WordEncoder(read_vocabulary(TOKENIZER_FILE), **cache)
+    pieces = [" ", " ", "\n", "\n", "\t", "\u00a0", "\u2003", "\x85", "\x1c", "\x00"]
+    pieces += ["the", "'s", "1", "!", ".", ",", "é", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(20))) for _ in range(9000)]
-    batches = [pa.record_batch({"text": part}) for part in (texts[:6000], ["", ""], texts[6000:])]
-    for batch, encoded in WordEncoder(read_vocabulary(TOKENIZER_FILE)).encode(batches):
-        assert [ids.tolist() for ids in encoded] == list(map(ids_of, batch["text"].to_pylist()))
+    for part in (["", ""], *(texts[at : at + 30] for at in range(0, 6000, 30)), texts[6000:], ["a"]):
+        assert [ids.tolist() for ids in encoder.encode(pa.array(part))] == list(map(ids_of, part))
 
 
 def test_each_item_goes_where_the_sum_of_squares_is_least():

@@ -7,7 +7,6 @@ fill. A lost task is redone alone, with the same result if the input is a stored
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tomescope.llm.arrays import small_slices
 from tomescope.llm.columns import whole_text
 from tomescope.llm.vocabularies import read_vocabulary
 from tomescope.llm.word_encoder import WordEncoder, check_byte_level
@@ -100,15 +100,11 @@ def pack_sequences(
     tokenizer = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = (batch for batch in batches if batch.num_rows)
-        first = next(batches, None)
-        if first is None:
-            return
-        packer = SumOfSquaresPacker(capacity, max_padding)
-        first_sequence = first["part"][0].as_py() * _SEQUENCES_PER_TASK
-        for batch, encoded in WordEncoder(tokenizer.value).encode(chain([first], batches)):
-            pieces = []
-            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded):
+        packer, encoder = SumOfSquaresPacker(capacity, max_padding), None
+        for batch in small_slices(batches):
+            encoder = encoder or WordEncoder(tokenizer.value)
+            first_sequence, pieces = batch["part"][0].as_py() * _SEQUENCES_PER_TASK, []
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 ids, start = np.append(text_ids, end_id).astype("<u4"), 0
                 for length, window, offset in packer.place(len(ids)):
                     content = ids[start : start + length].tobytes()

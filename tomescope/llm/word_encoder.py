@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tomescope.llm.arrays import list_array, raw_bytes, small_slices
+from tomescope.llm.arrays import GOLDEN, list_array, mix, ranges, raw_bytes, starts_of
 
-_SLICES_PER_DICTIONARY = 40
 _WORDS_PER_CALL = 512
+_CACHE_CELLS = 1 << 20
+_CACHE_IDS = 1 << 22
+_KEY_BYTES = 24
 # The last two bytes of every white-space character beyond ASCII, as numbers.
 _WIDE_SPACE_ENDS = np.zeros(1 << 16, bool)
 _WIDE_SPACE_ENDS[[int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]] = True
@@ -32,49 +32,78 @@ def check_byte_level(definition: bytes) -> None:
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
-    A word here is a run of white space with the run of other characters after it; no token spans two of them. Each
-    distinct word of about 40 MiB of text is encoded once. Spellings of special tokens are ordinary text.
+    Texts are cut into words only where no token can span the cut. The tokenizer sees just the words that are not in a
+    direct-mapped cache of about 45 MB, whose keys are the words' own bytes. Spellings of special tokens are ordinary
+    text.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, cache_cells: int = _CACHE_CELLS, cache_ids: int = _CACHE_IDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-        """Slices of the batches, each with the ids of every row's `text`, which must be valid UTF-8."""
-        slices = small_slices(batches)
-        while group := list(islice(slices, _SLICES_PER_DICTIONARY)):
-            words, first_words = zip(*(_words(batch["text"]) for batch in group))
-            codes = pa.chunked_array(words).dictionary_encode().combine_chunks()
-            ids_of_word, done = self._encode_words(codes.dictionary), 0
-            for batch, firsts in zip(group, first_words):
-                ids = ids_of_word.take(codes.indices[done : done + firsts[-1]])
-                done += firsts[-1]
-                yield batch, np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:-1]])
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        tokens = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.token_bytes = np.fromiter(map(len, tokens), np.int64)
+
+        self.keys = np.zeros((cache_cells, _KEY_BYTES // 8), np.uint64)
+        self.starts, self.counts = np.zeros(cache_cells, np.int32), np.zeros(cache_cells, np.uint8)
+        self.ids, self.n_ids = np.zeros(cache_ids, np.uint32), 0
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, which must be valid UTF-8."""
+        words, first_words = _words(texts)
+        codes = words.dictionary_encode()
+        ids = self._look_up(codes.dictionary).take(codes.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[first_words[1:-1]])
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A key is a word's bytes and its length; longer words are never cached."""
+        data, offsets = raw_bytes(words)
+        if self.n_ids + len(data) > len(self.ids):
+            self.counts[:], self.n_ids = 0, 0
+            self.ids = np.zeros(max(len(self.ids), len(data)), np.uint32)
+        sizes = np.diff(offsets) * (np.diff(offsets) < _KEY_BYTES)
+        spelled = np.zeros((len(words), _KEY_BYTES), np.uint8)
+        spelled[np.arange(_KEY_BYTES) < sizes[:, None]], spelled[:, -1] = data[ranges(offsets[:-1], sizes)], sizes
+        keys = spelled.view(np.uint64)
+        cells = mix(np.polyval(keys.T, GOLDEN)) % np.uint64(len(self.keys))
+
+        starts, counts = self.starts[cells].astype(np.int64), self.counts[cells].astype(np.int64)
+        missing = np.flatnonzero((counts == 0) | (self.keys[cells] != keys).any(axis=1))
+        ids, counts[missing] = self._tokenize(words.take(missing))
+        starts[missing] = self.n_ids + starts_of(counts[missing])
+        self.ids[self.n_ids : self.n_ids + len(ids)] = ids
+        self.n_ids += len(ids)
+
+        short = missing[sizes[missing] > 0]
+        taken, first = np.unique(cells[short], return_index=True)
+        new = short[first]
+        self.keys[taken], self.starts[taken], self.counts[taken] = keys[new], starts[new], counts[new]
+        return list_array(self.ids[ranges(starts, counts)], counts)
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words back to back, and how many each word has."""
         parts = [np.empty(0, np.uint32)]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             (encoding,) = self.tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
             parts.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(parts)
-        tokens_before = np.searchsorted(np.cumsum(self.token_bytes[ids]), raw_bytes(words)[1], side="right")
-        return list_array(ids, np.diff(tokens_before))
+        return ids, np.diff(np.searchsorted(np.cumsum(self.token_bytes[ids]), raw_bytes(words)[1], side="right"))
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts without copying them, and the index of each text's first word and of the end."""
+    """The words of all texts without copying them, and the index of each text's first word and of the end.
+
+    A word starts at a space or line feed that follows no white space, and at a comma or full stop that follows a-z.
+    """
     data, offsets = raw_bytes(texts)
-    spaces = np.flatnonzero(((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)) + 1
+    before, here = data[:-1], data[1:]
+    spaces = np.flatnonzero(((here == 0x20) | (here == 0x0A)) & (before > 0x20)) + 1
     after_wide_space = _WIDE_SPACE_ENDS[data[spaces - 2].astype(np.uint16) << 8 | data[spaces - 1]]
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = ((here == ord(",")) | (here == ord("."))) & (before >= ord("a")) & (before <= ord("z"))
     is_cut[spaces[~after_wide_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
