@@ -13,6 +13,14 @@ from tomescope.llm import exact_dedup, near_dedup, packing, pii, quality
 from tomescope.llm.queries import piece_digests, read_documents
 from tomescope.sources.scratch import materialize
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
+
+
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has chosen a size. A task holds each one several times off-heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that break a quality rule, null and empty ones among them."""
@@ -26,6 +34,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, one with its smallest id; rows without words all stay."""
+    _bound_arrow_batches(spark)
     return near_dedup.drop_near_copies(docs)
 
 
@@ -36,6 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces, with their ids and their places in sequences of 1,024 tokens; null counts as empty."""
+    _bound_arrow_batches(spark)
     return piece_digests(packing.pack_sequences(docs))
 
 
