@@ -38,6 +38,11 @@ def test_every_stages_decisions_take_effect(spark):
     assert texts == {None: nameless, 1: clean, 3: copied, 4: edited, 7: f"{private} [EMAIL]", 8: long}
 
 
+def test_a_run_packs_most_sample_documents_whole(spark, small_dir):
+    packed = corpus_pipeline.run(spark, small_dir).groupBy("doc_id", "doc_tokens").agg(F.sum("length")).collect()
+    assert 140 < len(packed) < 189 and all(n_tokens == n_packed for _, n_tokens, n_packed in packed)
+
+
 def test_a_table_that_the_first_stage_empties_gives_no_pieces(spark, tmp_path):
     frame(spark, ODD_DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
