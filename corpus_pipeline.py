@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tomescope.llm import exact_dedup, near_dedup, packing, pii, quality
 from tomescope.llm.queries import piece_digests, read_documents
-from tomescope.sources.scratch import materialize
+from tomescope.sources.scratch import materialize_result
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 1024 * 1024
 
@@ -59,8 +59,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces of the table `documents` in `sf_dir`. Stages hand over Parquet tables in the shared folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of the table `documents` in `sf_dir`.
+
+    Stages hand over Parquet tables in the shared folder. Each is removed as soon as the next one is written.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return read_documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        return materialize_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir))
+
+    return after(len(STAGES))
