@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomescope.operators.relational import join_salted
 from tomescope.sources.scratch import materialize
 
 
@@ -13,14 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the first of itself and its neighbours. Passes that order nodes by value collapse
     stars at once. Every third one orders them by a fresh hash, so that long chains need only a logarithmic number of
-    passes (Bögeholz, Brand and Todor 2020). Neighbours are aggregated before the shuffle, and joins are between stored
-    tables, where Spark splits a hub's partition over several tasks.
+    passes (Bögeholz, Brand and Todor 2020). Neighbours are aggregated before the shuffle and joins are salted, so a
+    hub's edges never meet in one task. Reads `edges` several times.
     """
     edges = edges.select("left", "right").where(F.col("left") != F.col("right"))
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_first_neighbours(edges, len(merges))))
-        moved = relabel(relabel(edges, merges[-1], "left"), merges[-1], "right").where(F.col("left") != F.col("right"))
+        moved = relabel(edges.withColumn("origin", F.col("left")), merges[-1], "left", spread_by="right")
+        moved = relabel(moved, merges[-1], "right", spread_by="origin").where(F.col("left") != F.col("right"))
         ordered = moved.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
         edges = materialize(ordered.distinct())
     if not merges:
@@ -31,10 +33,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in `column` by their components; a node that is not listed is its own."""
+def relabel(rows: DataFrame, components: DataFrame, column: str, spread_by: str = "node") -> DataFrame:
+    """Replace the nodes in `column` by their components; a node that is not listed is its own.
+
+    The rows of a frequent node are spread over many tasks by the column `spread_by`.
+    """
     labels = components.select(F.col("node").alias(column), F.col("component").alias("new_label"))
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
+    labelled = join_salted(rows, labels, [column], spread_by, how="left")
+    return labelled.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
 
 
 def _first_neighbours(edges: DataFrame, passes_done: int) -> DataFrame:

@@ -7,7 +7,8 @@
 4. If a star of several blocks still spans components, its stragglers are held against its other blocks. An exact bound
    first rules out those that cannot link, such as documents that merely share a passage.
 
-So two similar documents end in one component whenever they share a bucket, however large it is.
+So two similar documents end in one component whenever they share a bucket, however large it is. What is known about a
+bucket, star or component is aggregated before the shuffle and reaches its members by a salted join.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from tomescope.llm.columns import numbered, packed, unpacked, whole_text
 from tomescope.llm.components import connected_components, relabel
 from tomescope.llm.minhash import SetIndex, band_keys, merge_linked, shingle_sets, signatures
 from tomescope.operators.ordering import first_per_key
-from tomescope.operators.relational import join_salted
+from tomescope.operators.relational import join_lookup, join_salted
 from tomescope.sources.scratch import materialize
 
 _SKETCH = "doc_id long, row_hash long, row_digest binary, fingerprint binary, n_shingles long, buckets array<long>"
@@ -120,7 +121,7 @@ def _groups(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) ->
     sets = _full_sets(docs, materialize(nodes.join(stars.select("node"), "node", "left_semi")), settings)
 
     components = connected_components(_links(_star_blocks(stars, settings), sets, settings))
-    labelled = relabel(nodes.withColumn("component", F.col("node")), components, "component")
+    labelled = _with_component(nodes, components)
     tiles = _straggler_tiles(stars, components, sets, settings)
     if tiles is not None:
         labelled = relabel(labelled, connected_components(_links(tiles, sets, settings)), "component")
@@ -128,7 +129,18 @@ def _groups(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) ->
     labelled = materialize(labelled)
     named = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("n_rows").alias("size"))
     shared = materialize(named.where(F.col("size") > 1))
-    return labelled.join(shared, "component").select("fingerprint", "component", "component_id")
+    members = join_salted(labelled, shared, ["component"], spread_by="node")
+    return members.select("fingerprint", "component", "component_id")
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each node's `component`. A node has one row per band at most, so no key is hot."""
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _with_star(members: DataFrame, figures: DataFrame) -> DataFrame:
+    """The members of the stars that `figures` has a row for, with the columns of that row."""
+    return join_salted(members, figures, ["centre"], spread_by="node")
 
 
 def _stars(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -168,10 +180,11 @@ def _star_blocks(stars: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Deal each star's members into blocks, each with a copy of the centre."""
     members = stars.where(F.col("node") != F.col("centre"))
     counts = materialize(_block_counts(members, settings, "n_blocks"))
-    dealt = members.join(counts, "centre").select("centre", "node", _own_block("n_blocks").alias("block"))
+    dealt = _with_star(members, counts).select("centre", "node", _own_block("n_blocks").alias("block"))
     centres = counts.select("centre", F.col("centre").alias("node"), _every_block("n_blocks").alias("block"))
+    blocks = dealt.withColumn("visitor", F.lit(False)).unionByName(centres.withColumn("visitor", F.col("block") > 0))
     roles = {"component": F.col("node"), "probe": F.lit(True), "anchor": F.col("node") == F.col("centre")}
-    return dealt.unionByName(centres).withColumns({"probe_block": F.lit(0), **roles})
+    return blocks.withColumns({"probe_block": F.lit(0), **roles})
 
 
 def _straggler_tiles(
@@ -182,23 +195,23 @@ def _straggler_tiles(
     large = materialize(counts.where(F.col("n_blocks") > 1))
     if large.isEmpty():
         return None
-    members = stars.join(large, "centre", "left_semi").withColumn("component", F.col("node"))
-    members = _able_to_link(materialize(relabel(members, components, "component")), sets, settings.percent)
+    members = materialize(_with_component(_with_star(stars, large.select("centre")), components))
+    members = _able_to_link(members, sets, settings.percent)
     if members.isEmpty():
         return None
 
     shares = members.groupBy("centre", "component").count()
     mains = materialize(shares.groupBy("centre").agg(F.max_by("component", "count").alias("main")))
-    members = materialize(members.join(mains, "centre").withColumn("anchor", F.col("component") == F.col("main")))
+    members = materialize(_with_star(members, mains).withColumn("anchor", F.col("component") == F.col("main")))
     stragglers = members.where(~F.col("anchor"))
     counts = materialize(
         _block_counts(members, settings, "n_blocks").join(_block_counts(stragglers, settings, "n_probes"), "centre")
     )
-    targets = members.join(counts, "centre").withColumn("probe_block", _every_block("n_probes"))
-    probes = stragglers.join(counts, "centre").withColumn("block", _every_block("n_blocks"))
-    return targets.withColumns({"block": _own_block("n_blocks"), "probe": F.lit(False)}).unionByName(
-        probes.withColumns({"probe_block": _own_block("n_probes"), "probe": F.lit(True)})
-    )
+    targets = _with_star(members, counts).withColumn("probe_block", _every_block("n_probes"))
+    probes = _with_star(stragglers, counts).withColumn("block", _every_block("n_blocks"))
+    targets = targets.withColumns({"block": _own_block("n_blocks"), "probe": F.lit(False)})
+    probes = probes.withColumns({"probe_block": _own_block("n_probes"), "probe": F.lit(True)})
+    return targets.unionByName(probes).withColumn("visitor", F.col("probe") & (F.col("block") > 0))
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -211,17 +224,22 @@ def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     shingles = materialize(owners.mapInArrow(_listed_batches, "node long, component long, shingles array<long>"))
     shingles = shingles.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crossing"))
-    crossing = shingles.join(materialize(spread.where("crossing")), "shingle", "left_semi")
+    crossing = join_lookup(shingles, spread.where("crossing").select("shingle"), ["shingle"], spread_by="node")
     members = materialize(members.join(crossing.groupBy("node").agg(F.count("*").alias("n_crossing")), "node"))
     remaining = F.col("n_shingles") - F.col("n_crossing")
     fewest = materialize(members.groupBy("centre").agg(F.min(remaining).alias("fewest")))
     reachable = 100 * F.col("n_crossing") >= percent * (F.col("n_shingles") + F.col("fewest"))
-    return materialize(members.join(fewest, "centre").where(reachable).drop("n_crossing", "fewest"))
+    return materialize(_with_star(members, fewest).where(reachable).drop("n_crossing", "fewest"))
 
 
 def _links(tiles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Verified edges between components, fewer than there are members in each tile."""
-    members = tiles.select(*_TILE, "node", "component", "probe", "anchor").join(sets, "node")
+    """Verified edges between components, fewer than there are members in each tile.
+
+    A `visitor` is a copy of a node that goes to every block of a star, so many tasks share in copying its set.
+    """
+    visitors = join_salted(tiles.where("visitor"), sets, ["node"], spread_by="block")
+    members = tiles.where(~F.col("visitor")).join(sets, "node").unionByName(visitors)
+    members = members.select(*_TILE, "node", "component", "probe", "anchor", "shingles")
     ordered = members.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("anchor"), "node", "probe")
     return materialize(ordered.mapInArrow(partial(_link_batches, settings.percent), "left long, right long"))
 
