@@ -10,19 +10,28 @@ import xxhash
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, frame, invented_words, stored_documents, with_clashes, words_of
 from tomescope.llm import queries
-from tomescope.llm.line_dedup import remove_repeated_chunks
+from tomescope.llm.line_dedup import ChunkSettings, remove_repeated_chunks
 
 
 def chunks_of(text: str) -> list[tuple[str, ...]]:
-    chunks, previous = [[]], 0
-    for line in text.split("\n"):
-        current = xxhash.xxh64_intdigest(line.encode(), seed=42)
-        rolling = current ^ (previous << 1 | previous >> 63) % 2**64
-        chunks[-1].append(line)
-        if (rolling - (rolling >> 63 << 64)) % 3 == 0:
-            chunks.append([])
+    lines = text.split("\n")
+    worded = [at for at, line in enumerate(lines) if words_of(line)]
+    rolling, previous = [], 0
+    for at in worded:
+        current = xxhash.xxh64_intdigest(lines[at].encode(), seed=42)
+        unsigned = current ^ (previous << 1 | previous >> 63) % 2**64
+        rolling.append(unsigned - (unsigned >> 63 << 64))
         previous = current
-    return [tuple(chunk) for chunk in chunks if chunk]
+    firsts, latest = [0], 0
+    for n in range(2, len(worded) - 1):
+        if rolling[n - 1] > rolling[n] <= rolling[n + 1]:
+            if n == latest + 1:
+                firsts.pop()
+        elif n < latest + 6:
+            continue
+        firsts.append(worded[n])
+        latest = n
+    return [tuple(lines[first:end]) for first, end in zip(firsts, [*firsts[1:], None])]
 
 
 def by_hand(documents, keep_first: bool = True) -> Counter:
@@ -54,7 +63,22 @@ def test_a_passage_is_found_wherever_it_starts(spark):
     passage = invented_words(chance, 100)
     docs = frame(spark, [(shift, "\n".join(invented_words(chance, shift) + passage)) for shift in range(9)])
     first, *later = remove_repeated_chunks(docs).orderBy("doc_id").collect()
-    assert first.removed_lines == 0 and all(row.removed_lines > 75 for row in later)
+    assert first.removed_lines == 0 and all(row.removed_lines > 90 for row in later)
+    assert not any(set(row.text.split("\n")) & set(passage[9:]) for row in later)
+
+
+@pytest.mark.parametrize("chunking", [ChunkSettings(), ChunkSettings(1, 1, 1), ChunkSettings(3, 4, 9)])
+def test_a_later_copy_loses_every_line_and_the_first_none(spark, chunking):
+    chance = random.Random(15)
+    texts = [gap.join(invented_words(chance, n)) for n in range(chunking.min_lines, 30) for gap in ("\n", "\n\n")]
+    cleaned = remove_repeated_chunks(frame(spark, enumerate(texts * 2)), chunking)
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(texts + [""] * len(texts)))
+
+
+def test_one_line_many_times_over_shrinks_and_a_lone_shared_line_stays(spark):
+    documents = [(1, "\n".join(["again"] * 600)), (2, "a\nlone\nb"), (3, "c\nlone\nd"), (4, "lone"), (5, "lone")]
+    cleaned = remove_repeated_chunks(frame(spark, documents))
+    assert bag(cleaned, "doc_id", "text") == Counter([(1, "\n".join(["again"] * 6)), *documents[1:]])
 
 
 def test_the_query_cleans_the_sample_table(spark, medium_dir):

@@ -1,18 +1,20 @@
 """Removing repeated runs of lines, found by content-defined chunking.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The boundaries inside a shared passage
-therefore fall in the same places wherever the passage starts, and its inner chunks are equal in every document.
+A hash rolls over the hashes of the lines, and a chunk starts wherever it has a local minimum (Bjørner, Blass and
+Gurevich 2010). The boundaries inside a shared passage therefore fall in the same places wherever the passage starts.
+Local minima cannot be neighbours, so every chunk has several lines and a passage's inside goes without leaving scraps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.functions.expressions import bind
+from tomescope.functions.expressions import any_of, bind
 from tomescope.llm import bloom
 from tomescope.llm.columns import numbered, packed, rewritten, unpacked, whole_text
 from tomescope.operators.relational import join_salted
@@ -21,14 +23,19 @@ from tomescope.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ChunkSettings:
-    """The hash rolls over `window` lines and ends a chunk after `average_lines` on average.
+    """The hash rolls over `window` lines. Chunks have at least `min_lines`, and on average one less than twice that.
 
-    Only chunks with `min_lines` lines that are not blank can be removed.
+    A stretch without a boundary, such as one line many times over, is cut every `forced_cut` lines. Blank lines never
+    count, and go with the line before them.
     """
 
     window: int = 2
-    average_lines: int = 3
     min_lines: int = 2
+    forced_cut: int = 6
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or not 1 <= self.min_lines <= self.forced_cut:
+            raise ValueError("window and min_lines must be positive, and forced_cut no less than min_lines")
 
 
 def remove_repeated_chunks(
@@ -40,13 +47,12 @@ def remove_repeated_chunks(
     earliest in the row with the smallest `doc_id`, null ids last, and in just one of tied or repeated rows. Repeats
     within one text count too. Lines end at line feeds. Rows without a nominated chunk are not shuffled.
 
-    Null and empty texts stay as they are, a text that loses all its lines becomes empty, and long texts are chunked
-    whole. `n_chars`, if present, follows a changed text. The results replace input columns of the same name. No rows
-    give no rows.
+    Null and empty texts, and those too short for one chunk, stay as they are. A text that loses all its lines, as a
+    later copy does, becomes empty. Long texts are chunked whole. `n_chars`, if present, follows a changed text. The
+    results replace input columns of the same name. No rows give no rows.
     """
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
-    removable = F.filter(_chunks(whole_text(), settings), lambda chunk: chunk["removable"])
-    hashes = F.transform(removable, lambda chunk: F.xxhash64(chunk["content"]))
+    hashes = F.transform(_chunks(whole_text(), settings), lambda chunk: F.xxhash64(chunk["content"]))
     hashed = materialize(docs.select(text_hash, hashes.alias("hashes")))
     hashed = hashed.select("text_hash", F.explode("hashes").alias("chunk_hash"))
     repeats = bloom.of_repeats(hashed, F.col("chunk_hash"))
@@ -66,36 +72,61 @@ def remove_repeated_chunks(
 
 
 def _chunks(text: Column, settings: ChunkSettings) -> Column:
-    """The text's chunks as (content, n_lines, removable); their contents, joined by line feeds, are the text."""
+    """The (content, n_lines) of the chunks that, joined by line feeds, are the text; null if it is too short."""
 
-    def last_lines(hashes: Column) -> Column:
-        def ends_chunk(at: Column) -> Column:
-            recent = [_rotated(F.coalesce(F.get(hashes, at - back), F.lit(0)), back) for back in range(settings.window)]
-            rolling = reduce(lambda left, right: left.bitwiseXOR(right), recent)
-            return (at == F.size(hashes) - 1) | (F.pmod(rolling, F.lit(settings.average_lines)) == 0)
+    def cut(lines: Column, worded: Column) -> Column:
+        def chunk(first: Column, end: Column) -> Column:
+            content = F.array_join(F.transform(F.sequence(first, end - 1), lambda at: lines[at]), "\n")
+            return F.struct(content.alias("content"), (end - first).alias("n_lines"))
 
-        return F.filter(F.sequence(F.lit(0), F.size(hashes) - 1), ends_chunk)
+        hashes = F.transform(worded, lambda at: F.xxhash64(lines[at]))
+        rolling = bind(hashes, lambda bound: _rolling_hashes(bound, settings.window))
+        starts = bind(rolling, lambda bound: _chunk_starts(bound, settings))
+        firsts = F.transform(starts, lambda start: F.when(start > 0, worded[start]).otherwise(0))
+        return F.when(F.size(worded) >= settings.min_lines, _stretches(firsts, F.size(lines), chunk))
 
-    def described(lines: Column) -> Column:
-        worded = F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
-        return F.struct(
-            F.array_join(lines, "\n").alias("content"),
-            F.size(lines).alias("n_lines"),
-            (worded >= settings.min_lines).alias("removable"),
-        )
+    def chunked(lines: Column) -> Column:
+        worded = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: lines[at].rlike(r"\S"))
+        return bind(worded, lambda bound: cut(lines, bound))
 
-    def cut(lines: Column, lasts: Column) -> Column:
-        def chunk(last: Column, at: Column) -> Column:
-            first = F.coalesce(F.get(lasts, at - 1) + 1, F.lit(0))
-            return bind(F.transform(F.sequence(first, last), lambda line: lines[line]), described)
+    return bind(F.split(text, "\n"), chunked)
 
-        return F.transform(lasts, chunk)
 
-    def chunked(lines: Column) -> Column:
-        lasts = bind(F.transform(lines, lambda line: F.xxhash64(line)), last_lines)
-        return bind(lasts, lambda bound: cut(lines, bound))
+def _rolling_hashes(hashes: Column, window: int) -> Column:
+    """For each line, a cyclic polynomial of the hashes in the window that ends with it."""
 
-    return bind(F.split(text, "\n"), chunked)
+    def rolled(own: Column, at: Column) -> Column:
+        earlier = [_rotated(F.coalesce(F.get(hashes, at - back), F.lit(0)), back) for back in range(1, window)]
+        return reduce(lambda left, right: left.bitwiseXOR(right), earlier, own)
+
+    return F.transform(hashes, rolled)
+
+
+def _chunk_starts(rolling: Column, settings: ChunkSettings) -> Column:
+    """The first line, the local minima of `rolling` that leave room for a chunk on either side, and the forced cuts."""
+
+    def is_boundary(at: Column) -> Column:
+        beaten = [
+            (F.get(rolling, at - away) <= rolling[at]) | (F.get(rolling, at + away) < rolling[at])
+            for away in range(1, settings.min_lines)
+        ]
+        cramped = ~at.between(settings.min_lines, F.size(rolling) - settings.min_lines)
+        return (at == 0) | ~any_of([cramped, *beaten])
+
+    def with_forced_cuts(first: Column, end: Column) -> Column:
+        return F.sequence(first, end - settings.min_lines, F.lit(settings.forced_cut))
+
+    boundaries = F.filter(F.sequence(F.lit(0), F.size(rolling) - 1), is_boundary)
+    return F.flatten(_stretches(boundaries, F.size(rolling), with_forced_cuts))
+
+
+def _stretches(firsts: Column, last_end: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """What `describe` makes of the (first, end) of each stretch, which ends where the next one begins."""
+
+    def described(bound: Column) -> Column:
+        return F.transform(bound, lambda first, at: describe(first, F.coalesce(F.get(bound, at + 1), last_end)))
+
+    return bind(firsts, described)
 
 
 def _rotated(value: Column, bits: int) -> Column:
@@ -105,7 +136,7 @@ def _rotated(value: Column, bits: int) -> Column:
 def _removals(suspects: DataFrame, chunks: Column, repeats: bloom.BloomFilter, keep_first: bool) -> DataFrame:
     """Per `row`, the `places` of the chunks to remove. Chunks are grouped and joined by their bytes."""
     listed = suspects.select("row", "carried.doc_id", F.posexplode(chunks).alias("place", "chunk"))
-    listed = listed.where("chunk.removable").select("row", "doc_id", "place", "chunk.content")
+    listed = listed.select("row", "doc_id", "place", "chunk.content")
     nominated = numbered(repeats.possible(listed, F.xxhash64("content")), "occurrence")
 
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "place")
