@@ -11,12 +11,13 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows, records
 from tests.llm.samples import ODD_DOCUMENTS, frame, invented_words, lowered_words, stored_documents, with_clashes
 from tomescope.llm import queries
 from tomescope.llm.arrays import word_hashes
-from tomescope.llm.lm_scoring import score_documents, train_language_model
+from tomescope.llm.lm_scoring import load_language_model, save_language_model, score_documents, train_language_model
 from tomescope.llm.maxent import ModelSettings, log10_lifts
 
 # So small that some words have no output of their own, and some are not broadcast either.
@@ -74,6 +75,16 @@ def test_the_model_prefers_the_word_order_that_it_has_learned(spark, model):
     assert shuffled.score < natural.base_score < 0.7 * natural.base_score < natural.score
 
 
+def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
+    save_language_model(model, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_language_model(model, str(tmp_path))
+    loaded = load_language_model(spark, str(tmp_path))
+    assert loaded.settings == SETTINGS and np.array_equal(loaded.weights, model.weights)
+    docs = frame(spark, [*TRAIN[:30], (500, "never seen before")])
+    assert_same_rows(records(score_documents(docs, loaded)), records(score_documents(docs, model)))
+
+
 def test_the_next_tokens_probabilities_sum_to_one(model):
     history = word_hashes(pa.array([" ".join(WORDS[:3])]))[0]
 

@@ -6,16 +6,17 @@ broadcast: the weights, and one frequent word per cell of a hash table. Words ar
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tomescope.llm.arrays import list_array, run_starts, small_slices, starts_of
@@ -91,6 +92,32 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def save_language_model(model: LanguageModel, folder: str) -> None:
+    """Write the model to the new `folder`, so that later applications can score with it.
+
+    Its description is written last, so a folder whose writing was interrupted cannot be loaded.
+    """
+    spark = model.counts.sparkSession
+    model.counts.write.parquet(f"{folder}/counts")
+    flat = model.weights.ravel()
+    firsts = range(0, len(flat), _WEIGHTS_PER_BLOCK)
+    blocks = {"first": list(firsts), "weights": [flat[at : at + _WEIGHTS_PER_BLOCK] for at in firsts]}
+    spark.createDataFrame(pa.table(blocks)).write.parquet(f"{folder}/weights")
+    description = {"settings": asdict(model.settings), "n_tokens": model.n_tokens, "n_words": model.n_words}
+    filesystem.create_text(spark, f"{folder}/model.json", json.dumps(description))
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that `save_language_model` wrote. Its word counts stay a table in `folder`."""
+    description = json.loads(filesystem.read_text(spark, f"{folder}/model.json"))
+    stored, n_tokens, n_words = description["settings"], description["n_tokens"], description["n_words"]
+    settings = ModelSettings(**stored | {"templates": tuple(map(tuple, stored["templates"]))})
+    counts = spark.read.parquet(f"{folder}/counts")
+    blocks = spark.read.parquet(f"{folder}/weights").toArrow().sort_by("first")
+    weights = np.concatenate(blocks["weights"].to_numpy()).reshape(settings.shape)
+    return LanguageModel(settings, counts, n_tokens, n_words, _head(counts, n_tokens + n_words + 1, settings), weights)
+
+
 def _head(counts: DataFrame, total_mass: int, settings: ModelSettings) -> Head:
     cell = F.col("word").bitwiseAND((1 << settings.head_bits) - 1)
     untied_count = F.col("count") + F.shiftrightunsigned("word", 32) / 2**33
