@@ -77,7 +77,25 @@ def test_lookup_joins_equal_a_plain_join_on_both_sides_of_the_size_limit(spark,
     lookup = spark.range(0, 4000, 2).select(F.col("id").alias("key"), (F.col("id") * 2).alias("figure"))
     joined = relational.join_lookup(rows, lookup, ["key"], "id", how, limit_bytes)
     assert_same_rows(records(joined), records(rows.join(lookup, "key", how)))
-    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (limit_bytes > 0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert ("SortMergeJoin" in plan) == ("_salt" in plan) == (limit_bytes <= 0)
+
+
+@pytest.mark.parametrize("hot_key", [5, None])
+def test_a_salted_join_spreads_a_hot_key_whatever_the_keys_types(spark, hot_key):
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")).cast("int")
+    rows = spark.range(60_000).withColumn("key", key)
+    lookup = spark.range(-5, 60_000).select(F.when(F.col("id") > -5, F.col("id")).otherwise(2**40).alias("key"))
+    joined = relational.join_salted(rows, lookup.withColumn("figure", F.col("key")), ["key"], "id", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("figure")).collect()
+    _, sizes, matched = zip(*tasks)
+    assert sum(sizes) == 60_000 and sum(matched) == (60_000 if hot_key else 40_000)
+    assert len(sizes) == 7 and max(sizes) < 1.3 * min(sizes)
+
+
+def test_evenly_spread_keys_are_joined_without_salt(spark):
+    joined = relational.join_salted(spark.range(5000), spark.range(0, 5000, 2), ["id"], "id")
+    assert joined.count() == 2500 and "_salt" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
 def test_auc_equals_counting_all_pairs(spark):

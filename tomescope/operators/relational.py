@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomescope.sources.literals import literal_table
 from tomescope.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-SALTS = 1024
+SALTS = 4096
 MAX_LISTED_KEYS = 200
 
 _BYTES_PER_HASHED_ROW = 64
+_KEY_CELLS = 16 * SALTS
+_MIN_ROWS_PER_SALT = 64
 
 
 def filter_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -63,16 +67,35 @@ def join_salted(
 ) -> DataFrame:
     """Inner-, left- or semi-join `rows` with hot keys to a `lookup` of any size with one row per key.
 
-    Each key's rows are spread over up to `SALTS` tasks by the column `spread_by`, which should have
-    many distinct values. A lookup row is copied only for the salts that occur, so rare keys cost
-    nothing extra. Reads the key columns of `rows` twice.
+    A first job counts the keys of `rows` in a fixed number of hash cells. The heavy cells share `SALTS`
+    salts, over which their rows are spread by the column `spread_by`; it should have many distinct values.
+    Each side is shuffled once, and the expected copies add no more than a sixteenth to the lookup.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    # Equal keys of different types would hash differently.
+    cell = F.pmod(F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in on]), F.lit(_KEY_CELLS))
+    shares = _salts_of_heavy_cells(rows, cell)
+    if not shares:
+        return rows.join(lookup, list(on), how)
+    heavy = F.broadcast(literal_table(rows.sparkSession, shares, "_cell long, _salts int"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(heavy, cell == F.col("_cell"), "left").withColumn("_salt", salt).drop("_cell", "_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.pmod(F.hash(spread_by), n_salts))
+    copies = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_lookup(
+def _salts_of_heavy_cells(rows: DataFrame, cell: Column) -> list[tuple[int, int]]:
+    """The cells that deserve several salts, with their numbers of them, which add up to `SALTS` at most."""
+    sizes = rows.groupBy(cell).count().where(F.col("count") >= 2 * _MIN_ROWS_PER_SALT)
+    heaviest = sizes.orderBy(F.desc("count")).take(SALTS)
+    rows_per_salt = max(_MIN_ROWS_PER_SALT, math.ceil(sum(size for _, size in heaviest) / SALTS))
+    return [(number, size // rows_per_salt) for number, size in heaviest if size >= 2 * rows_per_salt]
+
+
+def join_stored(
     rows: DataFrame,
     lookup: DataFrame,
     on: Sequence[str],
@@ -80,8 +103,19 @@ def join_lookup(
     how: str = "inner",
     limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """Join per-group figures back to rows: by broadcast if they measure small, else by `join_salted`."""
-    lookup = materialize(lookup)
+    """Join a stored table with one row per key: by broadcast if it measures small, else by `join_salted`."""
     if fits_broadcast(lookup, limit_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, spread_by, how)
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Compute per-group figures once, and join them back to rows by `join_stored`."""
+    return join_stored(rows, materialize(lookup), on, spread_by, how, limit_bytes)
