@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, bag, frame, invented_words, lowered_words, stored_documents, with_clashes
-from tomescope.llm import queries
+from tomescope.llm import columns, queries
 from tomescope.llm.components import connected_components
 from tomescope.llm.minhash import SetIndex, shingle_sets, signatures
 from tomescope.llm.near_dedup import MinHashSettings, drop_near_copies, mark_near_copies
@@ -61,6 +61,15 @@ def test_components_are_those_of_all_pairs(spark, block_shingles):
     assert bag(marked) == by_all_pairs(documents)
 
 
+def test_a_large_group_gets_the_same_components_when_no_figures_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(columns, "BROADCAST_LIMIT_BYTES", 0)
+    chance = random.Random(18)
+    text, other = (" ".join(invented_words(chance, 60)) for _ in range(2))
+    documents = list(enumerate([*(f"{text} {word}" for word in invented_words(chance, 300)), *[other] * 200, "alone"]))
+    marked = mark_near_copies(frame(spark, documents), MinHashSettings(block_shingles=600))
+    assert bag(marked) == by_all_pairs(documents)
+
+
 def test_the_query_finds_the_components_of_the_sample_table(spark, small_dir):
     assert bag(queries.near_copies(spark, small_dir)) == by_all_pairs(stored_documents(small_dir))
 

@@ -7,8 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tomescope.operators.relational import join_stored
 from tomescope.sources.scratch import materialize
 
+# Small, because one operator may make dozens of broadcasts before Spark frees any.
+BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+
 
 def whole_text() -> Column:
     """The column `text`, with null as the empty text."""
@@ -39,3 +43,8 @@ def rewritten(docs: DataFrame, text: Column) -> dict[str, Column]:
 def numbered(rows: DataFrame, name: str = "row") -> DataFrame:
     """Store `rows` with a unique number each, which tells repeated rows apart and survives task retries."""
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def join_figures(rows: DataFrame, figures: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join the stored `figures` of each `key` to its rows, however many. Broadcasts them if they measure small."""
+    return join_stored(rows, figures, [key], spread_by, how, BROADCAST_LIMIT_BYTES)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tomescope.operators.relational import join_salted
+from tomescope.llm.columns import join_figures
 from tomescope.sources.scratch import materialize
 
 
@@ -14,8 +14,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into the first of itself and its neighbours. Passes that order nodes by value collapse
     stars at once. Every third one orders them by a fresh hash, so that long chains need only a logarithmic number of
-    passes (Bögeholz, Brand and Todor 2020). Neighbours are aggregated before the shuffle and joins are salted, so a
-    hub's edges never meet in one task. Reads `edges` several times.
+    passes (Bögeholz, Brand and Todor 2020). Neighbours are aggregated before the shuffle, and labels are broadcast or
+    salted, so a hub's edges never meet in one task. Reads `edges` several times.
     """
     edges = edges.select("left", "right").where(F.col("left") != F.col("right"))
     merges = []
@@ -34,12 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def relabel(rows: DataFrame, components: DataFrame, column: str, spread_by: str = "node") -> DataFrame:
-    """Replace the nodes in `column` by their components; a node that is not listed is its own.
+    """Replace the nodes in `column` by their stored `components`; a node that is not listed is its own.
 
     The rows of a frequent node are spread over many tasks by the column `spread_by`.
     """
     labels = components.select(F.col("node").alias(column), F.col("component").alias("new_label"))
-    labelled = join_salted(rows, labels, [column], spread_by, how="left")
+    labelled = join_figures(rows, labels, column, spread_by, how="left")
     return labelled.withColumn(column, F.coalesce("new_label", column)).select(rows.columns)
 
 

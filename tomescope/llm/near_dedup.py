@@ -8,7 +8,8 @@
    first rules out those that cannot link, such as documents that merely share a passage.
 
 So two similar documents end in one component whenever they share a bucket, however large it is. What is known about a
-bucket, star or component is aggregated before the shuffle and reaches its members by a salted join.
+bucket, star or component is aggregated before the shuffle and reaches its members by a salted join, or by a
+broadcast if it measures small.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tomescope.llm import bloom
 from tomescope.llm.arrays import list_array, raw_bytes, run_starts, small_slices
-from tomescope.llm.columns import numbered, packed, unpacked, whole_text
+from tomescope.llm.columns import join_figures, numbered, packed, unpacked, whole_text
 from tomescope.llm.components import connected_components, relabel
 from tomescope.llm.minhash import SetIndex, band_keys, merge_linked, shingle_sets, signatures
 from tomescope.operators.ordering import first_per_key
@@ -66,7 +67,7 @@ def mark_near_copies(docs: DataFrame, settings: MinHashSettings = MinHashSetting
     """
     sketches = _sketch(docs, settings)
     rows = sketches.select("row", "doc_id", "n_shingles", "fingerprint")
-    marked = join_salted(rows, _groups(docs, sketches, settings), ["fingerprint"], spread_by="row", how="left")
+    marked = join_figures(rows, _groups(docs, sketches, settings), "fingerprint", spread_by="row", how="left")
     component_id = F.coalesce("component_id", "doc_id")
     kept = component_id.eqNullSafe(F.col("doc_id"))
     return marked.select("doc_id", "n_shingles", component_id.alias("component_id"), kept.alias("kept"))
@@ -79,7 +80,7 @@ def drop_near_copies(docs: DataFrame, settings: MinHashSettings = MinHashSetting
     """
     sketches = _sketch(docs, settings)
     narrow = sketches.select("row", "doc_id", "row_hash", "row_digest", "fingerprint")
-    grouped = materialize(join_salted(narrow, _groups(docs, sketches, settings), ["fingerprint"], spread_by="row"))
+    grouped = materialize(join_figures(narrow, _groups(docs, sketches, settings), "fingerprint", spread_by="row"))
     keepers = first_per_key(grouped, ["component"], [F.col("doc_id").asc_nulls_last(), F.col("row_digest")])
     losers = grouped.select("row_digest").distinct().join(keepers, "row_digest", "left_anti")
 
@@ -129,8 +130,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) ->
     labelled = materialize(labelled)
     named = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("n_rows").alias("size"))
     shared = materialize(named.where(F.col("size") > 1))
-    members = join_salted(labelled, shared, ["component"], spread_by="node")
-    return members.select("fingerprint", "component", "component_id")
+    members = join_figures(labelled, shared, "component", spread_by="node")
+    return materialize(members.select("fingerprint", "component", "component_id"))
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -140,7 +141,7 @@ def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 def _with_star(members: DataFrame, figures: DataFrame) -> DataFrame:
     """The members of the stars that `figures` has a row for, with the columns of that row."""
-    return join_salted(members, figures, ["centre"], spread_by="node")
+    return join_figures(members, figures, "centre", spread_by="node")
 
 
 def _stars(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def _stars(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
     centres = materialize(buckets.where(F.col("size") > 1).drop("size"))
     members = bloom.of_members(centres, F.col("bucket")).possible(members, F.col("bucket"))
-    edges = join_salted(members, centres, ["bucket"], spread_by="node")
+    edges = join_figures(members, centres, "bucket", spread_by="node")
     return materialize(edges.select("centre", "node", "n_shingles").distinct())
 
 
@@ -182,9 +183,8 @@ def _star_blocks(stars: DataFrame, settings: MinHashSettings) -> DataFrame:
     counts = materialize(_block_counts(members, settings, "n_blocks"))
     dealt = _with_star(members, counts).select("centre", "node", _own_block("n_blocks").alias("block"))
     centres = counts.select("centre", F.col("centre").alias("node"), _every_block("n_blocks").alias("block"))
-    blocks = dealt.withColumn("visitor", F.lit(False)).unionByName(centres.withColumn("visitor", F.col("block") > 0))
     roles = {"component": F.col("node"), "probe": F.lit(True), "anchor": F.col("node") == F.col("centre")}
-    return blocks.withColumns({"probe_block": F.lit(0), **roles})
+    return dealt.unionByName(centres).withColumns({"probe_block": F.lit(0), **roles})
 
 
 def _straggler_tiles(
@@ -211,7 +211,7 @@ def _straggler_tiles(
     probes = _with_star(stragglers, counts).withColumn("block", _every_block("n_blocks"))
     targets = targets.withColumns({"block": _own_block("n_blocks"), "probe": F.lit(False)})
     probes = probes.withColumns({"probe_block": _own_block("n_probes"), "probe": F.lit(True)})
-    return targets.unionByName(probes).withColumn("visitor", F.col("probe") & (F.col("block") > 0))
+    return targets.unionByName(probes)
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -235,10 +235,9 @@ def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
 def _links(tiles: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Verified edges between components, fewer than there are members in each tile.
 
-    A `visitor` is a copy of a node that goes to every block of a star, so many tasks share in copying its set.
+    A centre or straggler goes to every block of its star, so many tasks share in copying its set.
     """
-    visitors = join_salted(tiles.where("visitor"), sets, ["node"], spread_by="block")
-    members = tiles.where(~F.col("visitor")).join(sets, "node").unionByName(visitors)
+    members = join_salted(tiles.withColumn("tile", F.xxhash64(*_TILE)), sets, ["node"], spread_by="tile")
     members = members.select(*_TILE, "node", "component", "probe", "anchor", "shingles")
     ordered = members.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("anchor"), "node", "probe")
     return materialize(ordered.mapInArrow(partial(_link_batches, settings.percent), "left long, right long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tomescope.functions.expressions import bind, first_case
 from tomescope.llm import bloom
-from tomescope.llm.columns import numbered, packed, rewritten, unpacked, whole_text
+from tomescope.llm.columns import join_figures, numbered, packed, rewritten, unpacked, whole_text
 from tomescope.llm.stop_words import STOP_WORDS
 from tomescope.operators.ordering import first_per_key
 from tomescope.operators.relational import join_salted
@@ -198,7 +198,7 @@ def _trusted_patterns(uses: DataFrame, seeds: DataFrame, settings: BootstrapSett
         n_before, n_trusted = n_trusted, trusted.count()
         if n_trusted == n_before:
             break
-        extracted = join_salted(edges, trusted, ["pattern"], spread_by="value")
+        extracted = join_figures(edges, trusted, "pattern", spread_by="value")
         confidences = seeds.union(extracted.select("value", F.col("score") * settings.damping))
     return trusted.select("pattern")
 
@@ -212,7 +212,7 @@ def _spans(scanned: DataFrame, settings: BootstrapSettings, known: DataFrame | N
         seeds = materialize(seeds.unionByName(listed))
     uses = mentions.withColumn("pattern", F.explode("patterns"))
     trusted = _trusted_patterns(uses, seeds, settings)
-    discovered = join_salted(uses.where(~F.col("seed")), trusted, ["pattern"], spread_by="row")
+    discovered = join_figures(uses.where(~F.col("seed")), trusted, "pattern", spread_by="row")
 
     order = ("start", "kind", "end")
     spans = seeds.select("digest", *order).union(discovered.select("digest", *order)).repartition("digest").distinct()
