@@ -14,7 +14,15 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.comparing import assert_same_rows, records
-from tests.llm.samples import ODD_DOCUMENTS, frame, invented_words, lowered_words, stored_documents, with_clashes
+from tests.llm.samples import (
+    ODD_DOCUMENTS,
+    frame,
+    invented_words,
+    lowered_words,
+    plan_of,
+    stored_documents,
+    with_clashes,
+)
 from tomescope.llm import queries
 from tomescope.llm.arrays import word_hashes
 from tomescope.llm.lm_scoring import load_language_model, save_language_model, score_documents, train_language_model
@@ -67,6 +75,13 @@ def test_unigram_figures_are_exact_for_odd_unseen_and_long_texts(spark, model):
     assert_same_rows(scored, unigram_figures(TRAIN, documents))
 
 
+def test_words_that_are_frequent_only_in_the_scored_texts_are_salted(spark, model):
+    documents = [(n, " ".join([*WORDS, *["unseen"] * 15])) for n in range(300)]
+    scored = score_documents(frame(spark, documents), model).drop("score")
+    assert "_salt" in plan_of(scored)
+    assert_same_rows(records(scored), unigram_figures(TRAIN, documents))
+
+
 def test_the_model_prefers_the_word_order_that_it_has_learned(spark, model):
     words = chained_words(random.Random(1000), 1000)
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words)))]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tomescope.llm.arrays import list_array, run_starts, small_slices, starts_of
 from tomescope.llm.columns import numbered, whole_text
 from tomescope.llm.maxent import Head, ModelSettings, add_gradients, log10_lifts, tokenize
+from tomescope.operators.relational import join_salted
 from tomescope.sources import filesystem
 from tomescope.sources.scratch import materialize, shared_folder
 
@@ -78,8 +79,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     head.destroy()
     weights.destroy()
 
-    # Frequent words were settled in the tasks, so this join has few rows per word.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
+    # The tasks settled the words that were frequent in training. Any other may still be frequent in these texts.
+    rare = join_salted(scored.select("row", F.explode("rare").alias("word")), model.counts, ["word"], spread_by="row")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     base_score = log_counts - F.col("n_tokens") * math.log10(model.n_tokens + model.n_words + 1)
