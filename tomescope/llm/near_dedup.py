@@ -110,15 +110,17 @@ def _sketch(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 def _groups(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The `component` and `component_id` of each `fingerprint` that has several rows or a link."""
     distinct = sketches.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    nodes = materialize(
+    sketched = materialize(
         distinct.agg(
             F.min("row").alias("node"),
             F.min_by("row_hash", "row").alias("row_hash"),
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("n_rows"),
+            F.first("n_shingles").alias("n_shingles"),
+            F.first("buckets").alias("buckets"),
         )
     )
-    stars = _stars(sketches.select(F.col("row").alias("node"), "n_shingles", "buckets"), nodes)
+    stars, nodes = _stars(sketched), sketched.drop("n_shingles", "buckets")
     sets = _full_sets(docs, materialize(nodes.join(stars.select("node"), "node", "left_semi")), settings)
 
     components = connected_components(_links(_star_blocks(stars, settings), sets, settings))
@@ -144,10 +146,9 @@ def _with_star(members: DataFrame, figures: DataFrame) -> DataFrame:
     return join_figures(members, figures, "centre", spread_by="node")
 
 
-def _stars(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+def _stars(nodes: DataFrame) -> DataFrame:
     """The distinct (`centre`, `node`, `n_shingles`) of all buckets with several nodes, the centres included."""
-    members = materialize(sketches.join(nodes, "node", "left_semi"))
-    members = members.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.count("*").alias("size"))
     centres = materialize(buckets.where(F.col("size") > 1).drop("size"))
     members = bloom.of_members(centres, F.col("bucket")).possible(members, F.col("bucket"))
