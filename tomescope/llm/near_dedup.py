@@ -127,7 +127,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, settings: MinHashSettings) ->
     labelled = _with_component(nodes, components)
     tiles = _straggler_tiles(stars, components, sets, settings)
     if tiles is not None:
-        labelled = relabel(labelled, connected_components(_links(tiles, sets, settings)), "component")
+        links = _links(tiles, _sets_of(tiles, sets), settings)
+        labelled = relabel(labelled, connected_components(links), "component")
 
     labelled = materialize(labelled)
     named = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.sum("n_rows").alias("size"))
@@ -165,6 +166,11 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, settings: MinHashSettings) ->
     return materialize(sets.join(nodes, "fingerprint").select("node", "shingles"))
 
 
+def _sets_of(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of these members and few others, so that a join with them need not shuffle all sets."""
+    return bloom.of_members(members, F.xxhash64("node")).possible(sets, F.xxhash64("node"))
+
+
 def _block_counts(members: DataFrame, settings: MinHashSettings, name: str) -> DataFrame:
     needed = F.ceil(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT) / settings.block_shingles)
     return members.groupBy("centre").agg(F.least(needed, F.count("*")).alias(name))
@@ -197,7 +203,7 @@ def _straggler_tiles(
     if large.isEmpty():
         return None
     members = materialize(_with_component(_with_star(stars, large.select("centre")), components))
-    members = _able_to_link(members, sets, settings.percent)
+    members = _able_to_link(members, _sets_of(members, sets), settings.percent)
     if members.isEmpty():
         return None
 
@@ -212,7 +218,7 @@ def _straggler_tiles(
     probes = _with_star(stragglers, counts).withColumn("block", _every_block("n_blocks"))
     targets = targets.withColumns({"block": _own_block("n_blocks"), "probe": F.lit(False)})
     probes = probes.withColumns({"probe_block": _own_block("n_probes"), "probe": F.lit(True)})
-    return targets.unionByName(probes)
+    return materialize(targets.unionByName(probes))
 
 
 def _able_to_link(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
