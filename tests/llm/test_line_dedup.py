@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 import xxhash
 
-from tests.llm.samples import ODD_DOCUMENTS, bag, frame, invented_words, stored_documents, with_clashes, words_of
+from tests.llm.samples import ODD_DOCUMENTS, bag, frame, invented_words, prose, stored_documents, with_clashes, words_of
 from tomescope.llm import queries
 from tomescope.llm.line_dedup import ChunkSettings, remove_repeated_chunks
 
 
-def chunks_of(text: str) -> list[tuple[str, ...]]:
+def chunks_of(text: str) -> list[range]:
+    """Each chunk's places among the non-blank lines."""
     lines = text.split("\n")
     worded = [at for at, line in enumerate(lines) if words_of(line)]
     rolling, previous = [], 0
@@ -29,21 +31,35 @@ def chunks_of(text: str) -> list[tuple[str, ...]]:
                 firsts.pop()
         elif n < latest + 6:
             continue
-        firsts.append(worded[n])
+        firsts.append(n)
         latest = n
-    return [tuple(lines[first:end]) for first, end in zip(firsts, [*firsts[1:], None])]
+    return [range(first, end) for first, end in zip(firsts, [*firsts[1:], len(worded)]) if end - first > 1]
+
+
+def passages_of(text: str) -> dict[range, tuple[str, ...]]:
+    lines = text.split("\n")
+    worded = [at for at, line in enumerate(lines) if words_of(line)]
+    spans = [range(n, n + 2) for n in range(len(worded) - 1)] + chunks_of(text)
+    return {span: tuple(lines[worded[span[0]] : worded[span[-1]] + 1]) for span in spans}
 
 
 def by_hand(documents, keep_first: bool = True) -> Counter:
-    totals = Counter(chunk for _, text in documents for chunk in chunks_of(text or ""))
-    seen, rows = set(), Counter()
-    for doc_id, text in sorted(documents, key=lambda document: (document[0] is None, document[0] or 0)):
-        kept, removed = [], []
-        for chunk in chunks_of(text or ""):
-            repeated = chunk in seen if keep_first else totals[chunk] > 1
-            (removed if repeated and sum(bool(words_of(line)) for line in chunk) > 1 else kept).append(chunk)
-            seen.add(chunk)
-        rows[doc_id, "\n".join(map("\n".join, kept)) if removed else text, len(removed), sum(map(len, removed))] += 1
+    totals = Counter(passage for _, text in documents for passage in passages_of(text or "").values())
+    firsts, rows = {}, Counter()
+    ordered = sorted(documents, key=lambda document: (document[0] is None, document[0] or 0))
+    for row, (doc_id, text) in enumerate(ordered):
+        repeated = set()
+        for span, passage in passages_of(text or "").items():
+            end_of_first = firsts.setdefault(passage, (row, span.stop))
+            if end_of_first <= (row, span.start) if keep_first else totals[passage] > 1:
+                repeated.add(span)
+        removed, chunks = set().union(*repeated), repeated.intersection(chunks_of(text or ""))
+        edges = removed.difference(*chunks)
+        lines = (text or "").split("\n")
+        owners = accumulate(bool(words_of(line)) for line in lines)
+        kept = [line for line, owner in zip(lines, owners) if max(owner - 1, 0) not in removed]
+        n_chunks = len(chunks) + sum(n - 1 not in edges for n in edges)
+        rows[doc_id, "\n".join(kept) if removed else text, n_chunks, len(lines) - len(kept)] += 1
     return rows
 
 
@@ -67,6 +83,26 @@ def test_a_passage_is_found_wherever_it_starts(spark):
     assert not any(set(row.text.split("\n")) & set(passage[9:]) for row in later)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_short_passages_between_differing_lines_go_whole(spark, keep_first):
+    chance, texts, expected = random.Random(17), [], []
+    for n_lines in [2, 3, 4, 5, 6] * 5:
+        passage = [prose(chance, 27) for _ in range(n_lines)]
+        for copy in range(8):
+            before, after = invented_words(chance, copy % 4), invented_words(chance, copy % 3)
+            texts.append("\n".join(before + passage + [""] * (copy % 2) + after))
+            expected.append(texts[-1] if keep_first and copy == 0 else "\n".join(before + after))
+    cleaned = remove_repeated_chunks(frame(spark, enumerate(texts)), keep_first=keep_first)
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(expected))
+
+
+def test_passages_that_overlap_each_other(spark):
+    chance = random.Random(18)
+    texts = [chance.choices([f"a{n // 2}", f"b{n // 2}", ""], [5, 3, 1], k=n % 19) for n in range(300)]
+    documents = list(enumerate(map("\n".join, texts)))
+    assert bag(remove_repeated_chunks(frame(spark, documents))) == by_hand(documents)
+
+
 @pytest.mark.parametrize("chunking", [ChunkSettings(), ChunkSettings(1, 1, 1), ChunkSettings(3, 4, 9)])
 def test_a_later_copy_loses_every_line_and_the_first_none(spark, chunking):
     chance = random.Random(15)
@@ -78,7 +114,7 @@ def test_a_later_copy_loses_every_line_and_the_first_none(spark, chunking):
 def test_one_line_many_times_over_shrinks_and_a_lone_shared_line_stays(spark):
     documents = [(1, "\n".join(["again"] * 600)), (2, "a\nlone\nb"), (3, "c\nlone\nd"), (4, "lone"), (5, "lone")]
     cleaned = remove_repeated_chunks(frame(spark, documents))
-    assert bag(cleaned, "doc_id", "text") == Counter([(1, "\n".join(["again"] * 6)), *documents[1:]])
+    assert bag(cleaned, "doc_id", "text") == Counter([(1, "\n".join(["again"] * 2)), *documents[1:]])
 
 
 def test_the_query_cleans_the_sample_table(spark, medium_dir):

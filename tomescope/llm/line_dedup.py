@@ -3,13 +3,18 @@
 A hash rolls over the hashes of the lines, and a chunk starts wherever it has a local minimum (Bjørner, Blass and
 Gurevich 2010). The boundaries inside a shared passage therefore fall in the same places wherever the passage starts.
 Local minima cannot be neighbours, so every chunk has several lines and a passage's inside goes without leaving scraps.
+
+Near a passage's edges the boundaries depend on its surroundings, and a short passage is all edge. So the shortest runs
+are compared too, starting at every line. Those that match overlap, and together reach from edge to edge.
+
+A span is a run of non-blank lines, packed into one number so that Spark's set operations on arrays take linear time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,32 +43,53 @@ class ChunkSettings:
             raise ValueError("window and min_lines must be positive, and forced_cut no less than min_lines")
 
 
+@dataclass(frozen=True)
+class _Text:
+    """A text's `lines`, the places of the `worded` ones, which spans count in, and the `hashes` of those."""
+
+    lines: Column
+    worded: Column
+    hashes: Column
+
+    def joined(self, places: Column) -> Column:
+        return F.array_join(F.transform(places, lambda at: self.lines[at]), "\n")
+
+    def content(self, span: Column) -> Column:
+        """The bytes from the span's first line to its last."""
+        return self.joined(F.sequence(self.worded[_first(span)], self.worded[_end(span) - 1]))
+
+
 def remove_repeated_chunks(
     docs: DataFrame, settings: ChunkSettings = ChunkSettings(), keep_first: bool = True
 ) -> DataFrame:
-    """All rows, their texts without the chunks that repeat in the corpus, with `removed_chunks` and `removed_lines`.
+    """All rows, their texts without the passages that repeat in the corpus, with `removed_chunks` and `removed_lines`.
+
+    Every repeated passage of `min_lines` or more goes whole. A stretch of it outside the repeated chunks counts as one
+    more chunk.
 
-    Hashes only nominate chunks; they are removed if their bytes are equal. With `keep_first`, one occurrence stays: the
-    earliest in the row with the smallest `doc_id`, null ids last, and in just one of tied or repeated rows. Repeats
-    within one text count too. Lines end at line feeds. Rows without a nominated chunk are not shuffled.
+    Hashes only nominate passages; they are removed if their bytes are equal. With `keep_first`, one occurrence stays:
+    the earliest in the row with the smallest `doc_id`, null ids last, and in just one of tied or repeated rows. Repeats
+    within one text count too, unless they overlap the one that stays. Lines end at line feeds. Rows without a nominated
+    passage are not shuffled.
 
     Null and empty texts, and those too short for one chunk, stay as they are. A text that loses all its lines, as a
     later copy does, becomes empty. Long texts are chunked whole. `n_chars`, if present, follows a changed text. The
     results replace input columns of the same name. No rows give no rows.
     """
     text_hash = F.xxhash64(whole_text()).alias("text_hash")
-    hashes = F.transform(_chunks(whole_text(), settings), lambda chunk: F.xxhash64(chunk["content"]))
+    hashes = _parsed(whole_text(), partial(_seed_hashes, settings=settings))
     hashed = materialize(docs.select(text_hash, hashes.alias("hashes")))
-    hashed = hashed.select("text_hash", F.explode("hashes").alias("chunk_hash"))
-    repeats = bloom.of_repeats(hashed, F.col("chunk_hash"))
-    affected = bloom.of_members(repeats.possible(hashed, F.col("chunk_hash")), F.col("text_hash"))
+    hashed = hashed.select("text_hash", F.explode("hashes").alias("seed_hash"))
+    repeats = bloom.of_repeats(hashed, F.col("seed_hash"))
+    affected = bloom.of_members(repeats.possible(hashed, F.col("seed_hash")), F.col("text_hash"))
 
     suspects, clean = affected.split(docs.select(packed(docs.columns), text_hash), F.col("text_hash"))
     suspects = numbered(suspects.select("carried"))
-    chunks = _chunks(F.coalesce("carried.text", F.lit("")), settings)
-    marked = suspects.join(_removals(suspects, chunks, repeats, keep_first), "row", "left")
-    cut = F.when(F.col("places").isNotNull(), bind(chunks, lambda bound: _without(bound, F.col("places"))))
-    marked = marked.withColumn("cut", cut)
+    text = F.coalesce("carried.text", F.lit(""))
+    candidates = _parsed(text, partial(_candidates, settings=settings))
+    marked = suspects.join(_removals(suspects, candidates, repeats, keep_first), "row", "left")
+    cut = _parsed(text, partial(_without, spans=F.col("spans"), settings=settings))
+    marked = marked.withColumn("cut", F.when(F.col("spans").isNotNull(), cut))
 
     nothing = dict.fromkeys(("removed_chunks", "removed_lines"), F.lit(0).cast("long"))
     changes = rewritten(docs, F.col("cut.text"))
@@ -71,35 +97,78 @@ def remove_repeated_chunks(
     return clean.select(unpacked(docs.columns, nothing)).union(marked.select(unpacked(docs.columns, changes)))
 
 
-def _chunks(text: Column, settings: ChunkSettings) -> Column:
-    """The (content, n_lines) of the chunks that, joined by line feeds, are the text; null if it is too short."""
-
-    def cut(lines: Column, worded: Column) -> Column:
-        def chunk(first: Column, end: Column) -> Column:
-            content = F.array_join(F.transform(F.sequence(first, end - 1), lambda at: lines[at]), "\n")
-            return F.struct(content.alias("content"), (end - first).alias("n_lines"))
+def _parsed(text: Column, use: Callable[[_Text], Column]) -> Column:
+    """What `use` makes of the text, which is split and hashed once."""
 
+    def hashed(lines: Column, worded: Column) -> Column:
         hashes = F.transform(worded, lambda at: F.xxhash64(lines[at]))
-        rolling = bind(hashes, lambda bound: _rolling_hashes(bound, settings.window))
-        starts = bind(rolling, lambda bound: _chunk_starts(bound, settings))
-        firsts = F.transform(starts, lambda start: F.when(start > 0, worded[start]).otherwise(0))
-        return F.when(F.size(worded) >= settings.min_lines, _stretches(firsts, F.size(lines), chunk))
+        return bind(hashes, lambda bound: use(_Text(lines, worded, bound)))
+
+    def split(lines: Column) -> Column:
+        worded = F.filter(_places(lines), lambda at: lines[at].rlike(r"\S"))
+        return bind(worded, lambda bound: hashed(lines, bound))
+
+    return bind(F.split(text, "\n"), split)
+
+
+def _places(values: Column) -> Column:
+    return F.transform(values, lambda _, at: at)
+
+
+def _span(first: Column, end: Column) -> Column:
+    """Holds the length rather than the end: Spark's sets hash the XOR of the two halves, which must not be alike."""
+    return F.shiftleft(first.cast("long"), 32) + (end - first)
+
+
+def _first(span: Column) -> Column:
+    return F.shiftright(span, 32).cast("int")
+
+
+def _length(span: Column) -> Column:
+    return span.bitwiseAND(2**32 - 1).cast("int")
+
+
+def _end(span: Column) -> Column:
+    return _first(span) + _length(span)
 
-    def chunked(lines: Column) -> Column:
-        worded = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda at: lines[at].rlike(r"\S"))
-        return bind(worded, lambda bound: cut(lines, bound))
 
-    return bind(F.split(text, "\n"), chunked)
+def _seeds(text: _Text, settings: ChunkSettings) -> Column:
+    """The spans of the shortest passages that count: every run of `min_lines`."""
+    runs = F.transform(text.worded, lambda _, at: _span(at, at + settings.min_lines))
+    return F.filter(runs, lambda span: _end(span) <= F.size(text.worded))
 
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """For each line, a cyclic polynomial of the hashes in the window that ends with it."""
+def _seed_hash(text: _Text, span: Column, settings: ChunkSettings) -> Column:
+    """The rolling hash of the seed that the span starts with, which repeats whenever the span does."""
+    return _rolling_hash(text.hashes, _first(span) + settings.min_lines - 1, settings.min_lines)
 
-    def rolled(own: Column, at: Column) -> Column:
-        earlier = [_rotated(F.coalesce(F.get(hashes, at - back), F.lit(0)), back) for back in range(1, window)]
-        return reduce(lambda left, right: left.bitwiseXOR(right), earlier, own)
 
-    return F.transform(hashes, rolled)
+def _seed_hashes(text: _Text, settings: ChunkSettings) -> Column:
+    return F.transform(_seeds(text, settings), lambda span: _seed_hash(text, span, settings))
+
+
+def _candidates(text: _Text, settings: ChunkSettings) -> Column:
+    """The (span, seed_hash, content) of every chunk and seed."""
+
+    def described(span: Column) -> Column:
+        seed_hash = _seed_hash(text, span, settings)
+        return F.struct(span.alias("span"), seed_hash.alias("seed_hash"), text.content(span).alias("content"))
+
+    return F.transform(F.array_union(_chunks(text, settings), _seeds(text, settings)), described)
+
+
+def _chunks(text: _Text, settings: ChunkSettings) -> Column:
+    """The spans of the chunks that make up the text; none if it is too short."""
+    rolling = F.transform(text.hashes, lambda _, at: _rolling_hash(text.hashes, at, settings.window))
+    starts = bind(rolling, lambda bound: _chunk_starts(bound, settings))
+    size = F.size(text.worded)
+    return F.when(size >= settings.min_lines, _stretches(starts, size, _span)).otherwise(F.array())
+
+
+def _rolling_hash(hashes: Column, at: Column, window: int) -> Column:
+    """A cyclic polynomial of the hashes in the window that ends with the line `at`."""
+    earlier = [_rotated(F.coalesce(F.get(hashes, at - back), F.lit(0)), back) for back in range(1, window)]
+    return reduce(lambda left, right: left.bitwiseXOR(right), earlier, hashes[at])
 
 
 def _chunk_starts(rolling: Column, settings: ChunkSettings) -> Column:
@@ -133,26 +202,53 @@ def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
-def _removals(suspects: DataFrame, chunks: Column, repeats: bloom.BloomFilter, keep_first: bool) -> DataFrame:
-    """Per `row`, the `places` of the chunks to remove. Chunks are grouped and joined by their bytes."""
-    listed = suspects.select("row", "carried.doc_id", F.posexplode(chunks).alias("place", "chunk"))
-    listed = listed.select("row", "doc_id", "place", "chunk.content")
-    nominated = numbered(repeats.possible(listed, F.xxhash64("content")), "occurrence")
-
-    precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "row", "place")
-    first = F.min_by("occurrence", precedence)
-    groups = nominated.groupBy("content").agg(first.alias("first"), F.count("*").alias("n"))
-    repeated = join_salted(nominated, groups.where(F.col("n") > 1), ["content"], spread_by="occurrence")
-    if keep_first:
-        repeated = repeated.where(F.col("occurrence") != F.col("first"))
-    return repeated.groupBy("row").agg(F.collect_list("place").alias("places"))
-
-
-def _without(chunks: Column, places: Column) -> Column:
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(chunks) - 1), places)
-    n_lines = F.aggregate(places, F.lit(0), lambda total, place: total + chunks[place]["n_lines"])
-    return F.struct(
-        F.array_join(F.transform(remaining, lambda place: chunks[place]["content"]), "\n").alias("text"),
-        F.size(places).cast("long").alias("removed_chunks"),
-        n_lines.cast("long").alias("removed_lines"),
-    )
+def _removals(suspects: DataFrame, candidates: Column, repeats: bloom.BloomFilter, keep_first: bool) -> DataFrame:
+    """Per `row`, the `spans` to remove: all nominated ones but those that stay. They are grouped by their bytes."""
+    listed = suspects.select("row", "carried.doc_id", F.inline(candidates))
+    nominated = materialize(repeats.possible(listed, F.col("seed_hash")))
+
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "span"))
+    groups = nominated.groupBy("seed_hash", "content").agg(first.alias("first"), F.count("*").alias("n"))
+    staying = (groups if keep_first else groups.where(F.col("n") == 1)).select("first.row", "first.span")
+    repeated = nominated.select("row", "span").join(staying, ["row", "span"], "left_anti")
+    return repeated.groupBy("row").agg(F.collect_list("span").alias("spans"))
+
+
+def _clear_of_firsts(text: _Text, spans: Column, settings: ChunkSettings) -> Column:
+    """The `spans` that do not overlap an equal one that stays, as only runs of `min_lines` can."""
+
+    def overlapping(by: int) -> Column:
+        step = by << 32
+        after_staying = F.array_except(spans, F.transform(spans, lambda span: span + step))
+        runs = F.filter(after_staying, lambda span: (span > step) & (_length(span) == settings.min_lines))
+        return F.filter(runs, lambda span: text.content(span - step) == text.content(span))
+
+    return reduce(F.array_except, map(overlapping, range(1, settings.min_lines)), spans)
+
+
+def _covered(spans: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(spans, lambda span: F.sequence(_first(span), _end(span) - 1))))
+
+
+def _without(text: _Text, spans: Column, settings: ChunkSettings) -> Column:
+    def with_blanks(at: Column) -> Column:
+        end = F.coalesce(F.get(text.worded, at + 1), F.size(text.lines))
+        return F.sequence(F.when(at > 0, text.worded[at]).otherwise(0), end - 1)
+
+    def n_stretches(places: Column) -> Column:
+        return F.size(F.array_except(places, F.transform(places, lambda at: at + 1)))
+
+    def cut(covered: Column, chunks: Column) -> Column:
+        removed = F.flatten(F.transform(covered, with_blanks))
+        n_chunks = F.size(chunks) + bind(F.array_except(covered, _covered(chunks)), n_stretches)
+        return F.struct(
+            text.joined(F.array_except(_places(text.lines), removed)).alias("text"),
+            n_chunks.cast("long").alias("removed_chunks"),
+            F.size(removed).cast("long").alias("removed_lines"),
+        )
+
+    def cut_spans(repeated: Column) -> Column:
+        chunks = F.array_intersect(_chunks(text, settings), repeated)
+        return bind(_covered(repeated), lambda covered: bind(chunks, lambda bound: cut(covered, bound)))
+
+    return bind(_clear_of_firsts(text, spans, settings), cut_spans)
