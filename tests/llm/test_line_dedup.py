@@ -40,6 +40,7 @@ def passages_of(text: str) -> dict[range, tuple[str, ...]]:
     lines = text.split("\n")
     worded = [at for at, line in enumerate(lines) if words_of(line)]
     spans = [range(n, n + 2) for n in range(len(worded) - 1)] + chunks_of(text)
+    spans += [range(n, n + 1) for n, at in enumerate(worded) if len(words_of(lines[at])) > 50]
     return {span: tuple(lines[worded[span[0]] : worded[span[-1]] + 1]) for span in spans}
 
 
@@ -96,6 +97,16 @@ def test_short_passages_between_differing_lines_go_whole(spark, keep_first):
     assert bag(cleaned, "doc_id", "text") == Counter(enumerate(expected))
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_a_long_line_is_a_chunk_of_its_own(spark, keep_first):
+    chance = random.Random(19)
+    long, short, unique = prose(chance, 51), f" {prose(chance, 50)} ", prose(chance, 680)
+    texts = [long, long, f"a\n{long}\nb", f"\n{long}\n", short, short, unique]
+    expected = [long if keep_first else "", "", "a\nb", "", short, short, unique]
+    cleaned = remove_repeated_chunks(frame(spark, enumerate(texts)), keep_first=keep_first)
+    assert bag(cleaned, "doc_id", "text") == Counter(enumerate(expected))
+
+
 def test_passages_that_overlap_each_other(spark):
     chance = random.Random(18)
     texts = [chance.choices([f"a{n // 2}", f"b{n // 2}", ""], [5, 3, 1], k=n % 19) for n in range(300)]

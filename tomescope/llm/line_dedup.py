@@ -31,16 +31,19 @@ class ChunkSettings:
     """The hash rolls over `window` lines. Chunks have at least `min_lines`, and on average one less than twice that.
 
     A stretch without a boundary, such as one line many times over, is cut every `forced_cut` lines. Blank lines never
-    count, and go with the line before them.
+    count, and go with the line before them. A line of over `long_line_words` words is also a chunk of its own.
     """
 
     window: int = 2
     min_lines: int = 2
     forced_cut: int = 6
+    long_line_words: int = 50
 
     def __post_init__(self) -> None:
         if self.window < 1 or not 1 <= self.min_lines <= self.forced_cut:
             raise ValueError("window and min_lines must be positive, and forced_cut no less than min_lines")
+        if self.long_line_words < 0:
+            raise ValueError("long_line_words must not be negative")
 
 
 @dataclass(frozen=True)
@@ -64,8 +67,8 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """All rows, their texts without the passages that repeat in the corpus, with `removed_chunks` and `removed_lines`.
 
-    Every repeated passage of `min_lines` or more goes whole. A stretch of it outside the repeated chunks counts as one
-    more chunk.
+    Every repeated passage of `min_lines` or more goes whole, and so does a repeated long line. Each stretch of removed
+    lines outside the repeated chunks counts as one more chunk.
 
     Hashes only nominate passages; they are removed if their bytes are equal. With `keep_first`, one occurrence stays:
     the earliest in the row with the smallest `doc_id`, null ids last, and in just one of tied or repeated rows. Repeats
@@ -133,14 +136,18 @@ def _end(span: Column) -> Column:
 
 
 def _seeds(text: _Text, settings: ChunkSettings) -> Column:
-    """The spans of the shortest passages that count: every run of `min_lines`."""
+    """The spans of the shortest passages that count: every run of `min_lines`, and every long line."""
+    many_words = rf"^\s*+(?:\S++\s++){{{settings.long_line_words}}}\S"
+    long_lines = F.filter(_places(text.worded), lambda at: text.lines[text.worded[at]].rlike(many_words))
     runs = F.transform(text.worded, lambda _, at: _span(at, at + settings.min_lines))
-    return F.filter(runs, lambda span: _end(span) <= F.size(text.worded))
+    runs = F.filter(runs, lambda span: _end(span) <= F.size(text.worded))
+    return F.array_union(runs, F.transform(long_lines, lambda at: _span(at, at + 1)))
 
 
 def _seed_hash(text: _Text, span: Column, settings: ChunkSettings) -> Column:
     """The rolling hash of the seed that the span starts with, which repeats whenever the span does."""
-    return _rolling_hash(text.hashes, _first(span) + settings.min_lines - 1, settings.min_lines)
+    of_run = _rolling_hash(text.hashes, _first(span) + settings.min_lines - 1, settings.min_lines)
+    return F.when(_length(span) == 1, text.hashes[_first(span)]).otherwise(of_run)
 
 
 def _seed_hashes(text: _Text, settings: ChunkSettings) -> Column:
