@@ -26,7 +26,7 @@ from tests.llm.samples import (
 from tomescope.llm import queries
 from tomescope.llm.arrays import word_hashes
 from tomescope.llm.lm_scoring import load_language_model, save_language_model, score_documents, train_language_model
-from tomescope.llm.maxent import ModelSettings, log10_lifts
+from tomescope.llm.maxent import Head, ModelSettings, add_gradients, log10_lifts
 
 # So small that some words have no output of their own, and some are not broadcast either.
 SETTINGS = ModelSettings(width=6, rows=512, steps=4, head_bits=7)
@@ -90,6 +90,16 @@ def test_the_model_prefers_the_word_order_that_it_has_learned(spark, model):
     assert shuffled.score < natural.base_score < 0.7 * natural.base_score < natural.score
 
 
+def test_context_tells_rare_words_apart_with_the_default_settings():
+    settings, words, counts = ModelSettings(), [f"w{rank}" for rank in range(12_000)], np.arange(12_000, 0, -1)
+    head = Head.build(word_hashes(pa.array(words))[0], counts, counts.sum() + len(words) + 1, settings)
+    sums, texts = np.zeros((2, *settings.shape)), pa.array(["w0 w9000", "w1 w11000"] * 50)
+    add_gradients(sums, texts, np.arange(len(texts)), head, np.zeros(settings.shape, np.float32), settings)
+    weights = np.clip(sums[0], -1, 1).astype(np.float32)
+    seen, swapped = log10_lifts(*word_hashes(pa.array(["w0 w9000", "w0 w11000"])), head, weights, settings)
+    assert seen > swapped + 0.5
+
+
 def test_a_saved_model_scores_alike_and_is_never_overwritten(spark, model, tmp_path):
     save_language_model(model, str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):

@@ -24,10 +24,12 @@ from tomescope.llm.columns import numbered, whole_text
 from tomescope.llm.maxent import Head, ModelSettings, add_gradients, log10_lifts, tokenize
 from tomescope.operators.relational import join_salted
 from tomescope.sources import filesystem
-from tomescope.sources.scratch import materialize, shared_folder
+from tomescope.sources.scratch import materialize, materialized, shared_folder
 
 _SLICES_PER_COUNT = 20
 _WEIGHTS_PER_BLOCK = 2048
+_BLOCKS_PER_BATCH = 64
+_FETCHES_PER_STEP = 8
 _MAX_STEP, _MAX_WEIGHT = 1.0, 5.0
 _BLOCKS = "block int, sums binary"
 _SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, lift double, rare array<long>"
@@ -141,26 +143,29 @@ def _fit(texts: DataFrame, n_tokens: int, head: Head, settings: ModelSettings) -
             shared_weights = spark.sparkContext.broadcast(weights)
             batch = dealt.where(F.col("step") == step).coalesce(n_tasks)
             sums = batch.mapInArrow(partial(_gradient_batches, shared_head, shared_weights, settings), _BLOCKS)
-            gradient, curvature = _total(sums, settings)
-            shared_weights.destroy()
-            update = gradient / (precision + len(settings.templates) * curvature)
-            weights = np.clip(weights + np.clip(update, -_MAX_STEP, _MAX_STEP), -_MAX_WEIGHT, _MAX_WEIGHT)
-            precision += curvature
+            with materialized(sums.repartition("block").mapInArrow(_add_blocks, _BLOCKS)) as totals:
+                shared_weights.destroy()
+                _update(weights.reshape(-1), precision.reshape(-1), totals, len(settings.templates))
     shared_head.destroy()
     return weights
 
 
-def _total(sums: DataFrame, settings: ModelSettings) -> np.ndarray:
-    total = np.zeros((2, math.prod(settings.shape)), np.float32)
-    for batch in sums.repartition("block").mapInArrow(_add_blocks, _BLOCKS).toArrow().to_batches():
-        for block, values in _read_blocks(batch):
-            total[:, block : block + _WEIGHTS_PER_BLOCK] = values
-    return total.reshape(2, *settings.shape)
+def _update(weights: np.ndarray, precision: np.ndarray, totals: DataFrame, n_templates: int) -> None:
+    """Take one step in place. The stored `totals` are fetched in parts, as they are twice the size of the weights."""
+    for block, content in totals.coalesce(_FETCHES_PER_STEP).toLocalIterator():
+        gradient, curvature = np.frombuffer(content, np.float32).reshape(2, -1)
+        some = slice(block, block + _WEIGHTS_PER_BLOCK)
+        update = gradient / (precision[some] + n_templates * curvature)
+        weights[some] = np.clip(weights[some] + np.clip(update, -_MAX_STEP, _MAX_STEP), -_MAX_WEIGHT, _MAX_WEIGHT)
+        precision[some] += curvature
 
 
-def _write_blocks(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    contents = [values.astype(np.float32).tobytes() for values in blocks.values()]
-    return pa.record_batch({"block": pa.array(list(blocks), pa.int32()), "sums": pa.array(contents, pa.binary())})
+def _write_blocks(blocks: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """In small batches, so that a task never holds a second copy of all its sums."""
+    remaining = iter(blocks)
+    while several := list(islice(remaining, _BLOCKS_PER_BATCH)):
+        contents = [blocks[block].astype(np.float32).tobytes() for block in several]
+        yield pa.record_batch({"block": pa.array(several, pa.int32()), "sums": pa.array(contents, pa.binary())})
 
 
 def _read_blocks(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
@@ -173,7 +178,7 @@ def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block, values in _read_blocks(batch):
             totals[block] = np.add(totals.get(block, 0), values, dtype=np.float64)
-    yield _write_blocks(totals)
+    yield from _write_blocks(totals)
 
 
 def _count_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +198,7 @@ def _gradient_batches(
         add_gradients(sums, batch["text"], batch["seed"].to_numpy(), Head(**head.value), weights.value, settings)
     flat = sums.reshape(2, -1)
     blocks = {at: flat[:, at : at + _WEIGHTS_PER_BLOCK] for at in range(0, flat.shape[1], _WEIGHTS_PER_BLOCK)}
-    yield _write_blocks({at: values for at, values in blocks.items() if values.any()})
+    yield from _write_blocks({at: values for at, values in blocks.items() if values.any()})
 
 
 def _score_batches(

@@ -29,11 +29,14 @@ class ModelSettings:
     There are `width` classes of `width` words, and `rows` hashed rows of weights per template and factor. Training
     makes one pass over all texts in `steps` updates, contrasts each token with `negatives` sampled ones, and shrinks
     weights with the precision `l2`. `head_bits` and `tokens_per_task` bound a broadcast and size the tasks.
+
+    Memory bounds `rows` times `width`: a training task holds 20 bytes per weight and shuffles up to 8. The defaults
+    make 2^23 weights, so 160 MiB and 64 MiB, and give 16,256 words an output of their own.
     """
 
     templates: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
-    width: int = 64
-    rows: int = 1 << 12
+    width: int = 128
+    rows: int = 1 << 13
     steps: int = 8
     negatives: int = 2
     l2: float = 4.0
