@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime, timedelta
 from itertools import cycle
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tomescope.operators import features
 from tomescope.sources.literals import literal_table
 from tomescope.sources.tables import ALL_TABLES, InputTable
 
@@ -205,3 +207,18 @@ def odd_tables() -> dict[str, list[dict]]:
         "ingest_runs": [{"run_id": run, "started_at": at(168 * (run - 1))} for run in (1, 2, 3)],
         "stop_words": [{"word": word} for word in ("the", "is", "it", "no", "never", "and")],
     }
+
+
+def priced_features(spark: SparkSession, count: int) -> DataFrame:
+    """Made-up train and test sets for the price models."""
+    draw, rows = random.Random(1), []
+    for number in range(count):
+        row = {name: draw.randint(1, 200) for name in features.NUMERIC_FEATURES}
+        row |= {name: draw.random() < 0.3 for name in features.BOOLEAN_FEATURES}
+        location = draw.choice(["US", "JP", "GB"]) if number % 100 else f"rare {number}"
+        usual = (20 + row["volume_count"]) * (1 + row["is_boxset"]) * (3 if location == "JP" else 1)
+        row |= {"item_id": str(number), "title": "", "currency": draw.choice(["USD", "EUR"])}
+        rows.append(row | {"seller_location": location, "price": usual * draw.uniform(0.5, 1.5)})
+    # Some listings are offered twice, under another id.
+    rows += [row | {"item_id": f"again {row['item_id']}"} for row in rows[::5]]
+    return features.with_split(spark.createDataFrame(rows))
