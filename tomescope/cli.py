@@ -57,7 +57,7 @@ OPTIONS = {
     "--warehouse": {"required": True, "help": "folder for tables, models and reports"},
     "--trees": {"type": int, "default": BoostedTrees.trees, "help": "number of boosted trees"},
     "--learning-rate": {"type": float, "default": BoostedTrees.learning_rate, "help": "step size of the boosting"},
-    "--shards": {"type": int, "default": SHARDS, "help": "tasks per training pass; allow one per million train rows"},
+    "--shards": {"type": int, "default": SHARDS, "help": "fewest tasks per training pass; large tables get more"},
     "--batch-size": {"type": int, "default": TrainingSettings.batch_size, "help": "rows per network step, all shards"},
     "--resume": {"action": "store_true", "help": "skip stages that were built from the current input"},
     "--largest-errors": {"action": "store_true", "help": "log the ten largest errors"},

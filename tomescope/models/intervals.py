@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.models.price import RandomForest, TrainingSet
-from tomescope.models.training import into_shards
 from tomescope.operators.features import SEED
 from tomescope.operators.quantiles import exact_quantiles
 from tomescope.sources.scratch import checkpoint
@@ -40,10 +39,11 @@ def fit_intervals(
     divisible = 0 < held_back < total
     fitting, calibration = (train.where(~calibrates), train.where(calibrates)) if divisible else (train, train)
 
-    centre = TrainingSet.prepare(fitting, layout=forest.layout).fit(forest)
+    training_set = TrainingSet.prepare(fitting, layout=forest.layout)
+    centre = training_set.fit(forest)
     residual = F.log1p("price") - F.col("log_price")
     residuals = checkpoint(
-        centre.transform(into_shards(calibration, forest.layout.shards)).select(
+        centre.transform(forest.layout.deal(calibration, training_set.encoding)).select(
             "features", residual.alias("residual"), F.abs(residual).alias("miss")
         )
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tomescope.models.encoding import MAX_INDICATORS, Encoding
-from tomescope.models.training import ROWS_PER_SHARD, SHARDS, fit_stages, into_shards
+from tomescope.models.training import ROWS_PER_SHARD, SHARDS, fit_stages, into_shards, shard_count
 from tomescope.operators.features import NUMERIC_FEATURES, SEED
 from tomescope.sources.scratch import checkpoint
 
@@ -35,6 +35,8 @@ MAX_LOG_PRICE = 300
 
 _COLUMNS = {"labelCol": "label", "predictionCol": "output"}
 SPLIT_CANDIDATES = 64
+# Trees keep a bin for every input of every row, so a row with more inputs than this counts as several.
+_INPUTS_PER_ROW = 100
 
 
 def _in_price_units() -> Transformer:
@@ -48,8 +50,9 @@ def _in_price_units() -> Transformer:
 class Layout:
     """How train rows are laid out for a regressor.
 
-    Every pass runs in `shards` tasks. A tree's leaf holds at least `min_listings` listings, so an indicator that fewer
-    set could never split and stays out of the input vector. `max_indicators` bounds the width of that vector.
+    Every pass runs in `shards` tasks, or in a multiple if each would get over `rows_per_shard` rows. A tree's leaf
+    holds at least `min_listings` listings, so an indicator that fewer set could never split and stays out of the input
+    vector. `max_indicators` bounds the width of that vector.
     """
 
     shards: int = SHARDS
@@ -57,6 +60,11 @@ class Layout:
     max_indicators: int = MAX_INDICATORS
     rows_per_shard: int = ROWS_PER_SHARD
 
+    def deal(self, listings: DataFrame, encoding: Encoding) -> DataFrame:
+        """The listings in so many shards that a task's share grows with neither their number nor their width."""
+        size = listings.count() * max(1, len(encoding.names) / _INPUTS_PER_ROW)
+        return into_shards(listings, shard_count(size, self.shards, self.rows_per_shard))
+
 
 class Regressor(Protocol):
     name: ClassVar[str]
@@ -167,13 +175,13 @@ class TrainingSet:
         scaled: bool = True,
         layout: Layout = Layout(),
     ) -> TrainingSet | None:
-        """Fit the encoding and apply it; None without train rows. Reads `train` twice."""
+        """Fit the encoding and apply it; None without train rows. Reads `train` three times."""
         encoding = Encoding.fit(train, numeric, layout.min_listings, layout.max_indicators)
         if encoding is None:
             return None
         encoding = encoding if scaled else encoding.unscaled()
         encoder = encoding.pipeline()
-        rows = encoder.transform(into_shards(train, layout.shards)).select(
+        rows = encoder.transform(layout.deal(train, encoding)).select(
             "features", F.col(target).alias("target"), F.log1p(target).alias("label")
         )
         return cls(encoding, encoder, checkpoint(rows))
